@@ -24,3 +24,13 @@ def bridge_tracks_artists(staging_tracks: DataFrame) -> DataFrame:
     """
     return staging_tracks.select(F.col("id").alias("track_id"),
                                  F.explode("artists_ids_array").alias("artist_name"))
+
+
+# Reference SQL (DuckDB) over the record tables.
+def _sql():
+    from cadence.plans.staging import with_staging_sql
+    return (with_staging_sql("SELECT id AS album_id, unnest(artists_array) AS artist_name FROM staging_albums"),
+            with_staging_sql("SELECT id AS track_id, unnest(artists_ids_array) AS artist_name FROM staging_tracks"))
+
+
+BRIDGE_ALBUM_ARTISTS_SQL, BRIDGE_TRACKS_ARTISTS_SQL = _sql()

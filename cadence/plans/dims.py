@@ -97,3 +97,35 @@ def dim_date(staging_albums: DataFrame, existing: DataFrame | None = None) -> Da
     cal = days.select(date_key("date").alias("date_id"), "date", *calendar_parts("date"))
     cal = cal.select(*[F.col(c).cast("int") if c not in ("date",) else F.col(c) for c in cols])
     return merge_upsert(existing, cal, ["date_id"]).orderBy("date")
+
+
+# Reference SQL (DuckDB) over the record tables, for the key-free dimensions.
+GENRE_PAIRS_SQL_CTE = """
+genre_pairs AS (
+  SELECT DISTINCT md5(g) AS genre_id, id AS artist_id, g AS genre
+  FROM (SELECT id, trim(unnest(string_split(e, ','))) AS g
+        FROM (SELECT id, unnest(genres_array) AS e FROM staging_artists))
+  WHERE g <> '')"""
+
+
+def _dim_sql():
+    from cadence.plans.staging import with_staging_sql
+    genre = with_staging_sql("SELECT * FROM genre_pairs", GENRE_PAIRS_SQL_CTE)
+    date = with_staging_sql("""
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_id, date,
+       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day, CAST(dayofweek(date) AS INTEGER) AS day_of_week,
+       CAST(dayofyear(date) AS INTEGER) AS day_of_year, CAST(weekofyear(date) AS INTEGER) AS week_of_year,
+       CAST(quarter(date) AS INTEGER) AS quarter
+FROM (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date
+      FROM (SELECT min(dt) AS lo, max(dt) AS hi FROM release_days) WHERE lo IS NOT NULL)
+ORDER BY date""", """
+release_days AS (
+  SELECT CAST(CASE WHEN length(release_date) = 4 THEN release_date || '-01-01'
+                   WHEN length(release_date) = 7 THEN release_date || '-01'
+                   ELSE release_date END AS DATE) AS dt
+  FROM staging_albums WHERE release_date IS NOT NULL)""")
+    return genre, date
+
+
+DIM_GENRE_SQL, DIM_DATE_SQL = _dim_sql()

@@ -78,3 +78,47 @@ def scd2_model(fact: DataFrame) -> DataFrame:
     stamped = fact.drop("genre").withColumn("scd_id", surrogate_hash(*TRACKED))
     return add_validity(stamped, ["track_id", "artist_id"], "extraction_datetime") \
         .select(*SCD2_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the record tables.
+FACT_SQL_CTES = """
+fact_albums AS (
+  SELECT id AS album_id, name AS album_name, release_date AS album_release_date,
+         total_tracks AS album_total_tracks, popularity AS album_popularity FROM staging_albums),
+fact_artists AS (SELECT id AS artist_id, trim(name) AS artist_name FROM staging_artists),
+fact_credits AS (
+  SELECT t.*, c.artist_id FROM staging_tracks t
+  LEFT JOIN (SELECT id, unnest(artists_ids_array) AS artist_id FROM staging_tracks) c ON t.id = c.id),
+track_fact AS (
+  SELECT t.id AS track_id, t.name AS track_name, t.album_id, a.album_name, a.album_release_date,
+         a.album_total_tracks, a.album_popularity, t.artist_id, ar.artist_name, g.genre,
+         t.duration_ms, t.explicit, t.popularity AS track_popularity, t.extraction_datetime,
+         t.source, t.timezone
+  FROM fact_credits t
+  LEFT JOIN fact_albums a ON t.album_id = a.album_id
+  LEFT JOIN fact_artists ar ON t.artist_id = ar.artist_id
+  LEFT JOIN genre_pairs g ON t.artist_id = g.artist_id)"""
+
+
+def _hash_sql(cols: list[str]) -> str:
+    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '_dbt_utils_surrogate_key_null_')" for c in cols)
+    return f"md5(concat_ws('-', {parts}))"
+
+
+def _fact_sql():
+    from cadence.plans.dims import GENRE_PAIRS_SQL_CTE
+    from cadence.plans.staging import with_staging_sql
+    ctes = f"{GENRE_PAIRS_SQL_CTE}, {FACT_SQL_CTES}"
+    fact = with_staging_sql("SELECT * FROM track_fact", ctes)
+    scd2 = with_staging_sql(f"""
+SELECT {_hash_sql(TRACKED)} AS scd_id, track_id, track_name, album_id, album_name, album_release_date,
+       album_total_tracks, album_popularity, artist_id, artist_name, duration_ms, explicit,
+       track_popularity, extraction_datetime AS valid_from,
+       lead(extraction_datetime) OVER (PARTITION BY track_id, artist_id ORDER BY extraction_datetime) AS valid_to,
+       source, timezone,
+       lead(extraction_datetime) OVER (PARTITION BY track_id, artist_id ORDER BY extraction_datetime) IS NULL AS is_current
+FROM track_fact""", ctes)
+    return fact, scd2
+
+
+TRACK_FACT_SQL, SCD2_MODEL_SQL = _fact_sql()

@@ -15,14 +15,15 @@ from cadence.operators.checks import missing_fields
 from cadence.schemas import OPTIONAL_FIELDS
 from cadence.sources.catalog import write_layer_table
 
-_META = [F.col("extraction_datetime"), F.col("source"),
-         F.coalesce(F.col("extractor"), F.lit("unknown")).alias("extractor"),
-         F.col("data_version"), F.col("timezone")]
+def _meta() -> list:
+    return [F.col("extraction_datetime"), F.col("source"),
+            F.coalesce(F.col("extractor"), F.lit("unknown")).alias("extractor"),
+            F.col("data_version"), F.col("timezone")]
 
 
 def flatten_artists(records: DataFrame) -> DataFrame:
     """raw.artists: genres joined as text; a null or empty list gives ''."""
-    return records.select("id", "name", join_list("genres").alias("genres"), "popularity", *_META)
+    return records.select("id", "name", join_list("genres").alias("genres"), "popularity", *_meta())
 
 
 def flatten_albums(records: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def flatten_albums(records: DataFrame) -> DataFrame:
         join_list(pluck("artists", "id")).alias("artist_ids"),
         join_list(pluck("tracks", "id"), null_list=None).alias("track_ids"),
         join_list(pluck("tracks", "name"), null_list=None).alias("track_names"),
-        *_META)
+        *_meta())
 
 
 def flatten_tracks(records: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def flatten_tracks(records: DataFrame) -> DataFrame:
         join_list(pluck("artist", "name")).alias("artist_names"),
         join_list(pluck("artist", "id")).alias("artist_ids"),
         F.col("album.id").alias("album_id"), F.col("album.name").alias("album_name"),
-        "duration_ms", "explicit", "popularity", *_META)
+        "duration_ms", "explicit", "popularity", *_meta())
 
 
 FLATTENERS = {"albums": flatten_albums, "artists": flatten_artists, "tracks": flatten_tracks}
@@ -90,3 +91,70 @@ def load_raw_tables(records: dict[str, DataFrame], root: str | None = None,
         qualified = write_layer_table(FLATTENERS[name](records[name]), layer, name, root)
         rows.append((name, spark.table(qualified).count()))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+# Reference SQL (DuckDB, over the record tables as views) for the raw tables.
+def _joined(expr: str) -> str:
+    return f"coalesce(array_to_string(list_transform({expr}, lambda x: coalesce(x, '')), ', '), '')"
+
+
+RAW_TABLES_SQL_CTES = f"""
+raw_artists AS (
+  SELECT id, name, {_joined('genres')} AS genres, popularity, extraction_datetime, source,
+         coalesce(extractor, 'unknown') AS extractor, data_version, timezone
+  FROM artist_records),
+raw_albums AS (
+  SELECT id, name, release_date, total_tracks, popularity,
+         {_joined("list_transform(artists, lambda a: a.name)")} AS artist_names,
+         {_joined("list_transform(artists, lambda a: a.id)")} AS artist_ids,
+         CASE WHEN tracks IS NULL THEN NULL ELSE {_joined("list_transform(tracks, lambda t: t.id)")} END AS track_ids,
+         CASE WHEN tracks IS NULL THEN NULL ELSE {_joined("list_transform(tracks, lambda t: t.name)")} END AS track_names,
+         extraction_datetime, source, coalesce(extractor, 'unknown') AS extractor, data_version, timezone
+  FROM album_records),
+raw_tracks AS (
+  SELECT id, name,
+         {_joined("list_transform(artist, lambda a: a.name)")} AS artist_names,
+         {_joined("list_transform(artist, lambda a: a.id)")} AS artist_ids,
+         album.id AS album_id, album.name AS album_name, duration_ms, explicit, popularity,
+         extraction_datetime, source, coalesce(extractor, 'unknown') AS extractor, data_version, timezone
+  FROM track_records)"""
+
+LOAD_RAW_ARTISTS_SQL = f"WITH {RAW_TABLES_SQL_CTES} SELECT * FROM raw_artists"
+LOAD_RAW_ALBUMS_SQL = f"WITH {RAW_TABLES_SQL_CTES} SELECT * FROM raw_albums"
+LOAD_RAW_TRACKS_SQL = f"WITH {RAW_TABLES_SQL_CTES} SELECT * FROM raw_tracks"
+
+FLATTEN_ARRAY_COLUMNS_SQL = """
+SELECT id, name, array_to_string(genres, ', ') AS genres, popularity, extraction_datetime,
+       source, extractor, data_version, timezone
+FROM artist_records"""
+
+REQUIRED_FIELDS_CHECK_SQL = """
+WITH m AS (
+  SELECT 'artists' AS entity, id, extraction_datetime, concat_ws(',',
+    CASE WHEN id IS NULL THEN 'id' END, CASE WHEN name IS NULL THEN 'name' END,
+    CASE WHEN popularity IS NULL THEN 'popularity' END,
+    CASE WHEN extraction_datetime IS NULL THEN 'extraction_datetime' END,
+    CASE WHEN source IS NULL THEN 'source' END, CASE WHEN data_version IS NULL THEN 'data_version' END,
+    CASE WHEN timezone IS NULL THEN 'timezone' END) AS missing
+  FROM artist_records
+  UNION ALL
+  SELECT 'albums', id, extraction_datetime, concat_ws(',',
+    CASE WHEN id IS NULL THEN 'id' END, CASE WHEN name IS NULL THEN 'name' END,
+    CASE WHEN release_date IS NULL THEN 'release_date' END,
+    CASE WHEN total_tracks IS NULL THEN 'total_tracks' END,
+    CASE WHEN popularity IS NULL THEN 'popularity' END,
+    CASE WHEN extraction_datetime IS NULL THEN 'extraction_datetime' END,
+    CASE WHEN source IS NULL THEN 'source' END, CASE WHEN data_version IS NULL THEN 'data_version' END,
+    CASE WHEN timezone IS NULL THEN 'timezone' END)
+  FROM album_records
+  UNION ALL
+  SELECT 'tracks', id, extraction_datetime, concat_ws(',',
+    CASE WHEN id IS NULL THEN 'id' END, CASE WHEN name IS NULL THEN 'name' END,
+    CASE WHEN duration_ms IS NULL THEN 'duration_ms' END,
+    CASE WHEN explicit IS NULL THEN 'explicit' END,
+    CASE WHEN popularity IS NULL THEN 'popularity' END,
+    CASE WHEN extraction_datetime IS NULL THEN 'extraction_datetime' END,
+    CASE WHEN source IS NULL THEN 'source' END, CASE WHEN data_version IS NULL THEN 'data_version' END,
+    CASE WHEN timezone IS NULL THEN 'timezone' END)
+  FROM track_records)
+SELECT * FROM m WHERE missing <> ''"""

@@ -17,6 +17,7 @@ from cadence.functions.text import split_list
 from cadence.functions.timestamps import parse_stamp, split_timestamp
 from cadence.operators.dedup import greatest_per_key
 from cadence.operators.merge import high_water_filter, merge_upsert
+from cadence.plans.load import RAW_TABLES_SQL_CTES
 
 STAMP = "extraction_datetime"
 
@@ -78,3 +79,62 @@ def staging_albums(raw_albums: DataFrame, target: DataFrame | None = None) -> Da
 
 def staging_tracks(raw_tracks: DataFrame, target: DataFrame | None = None) -> DataFrame:
     return _stage(raw_tracks, type_tracks, target)
+
+
+# Reference SQL (DuckDB) for the staged tables, built on the raw-table CTEs.
+def _split(expr: str) -> str:
+    return (f"CASE WHEN {expr} IS NULL THEN NULL WHEN {expr} = '' THEN []::VARCHAR[] "
+            f"ELSE string_split({expr}, ', ') END")
+
+
+def _stamp_parts(ts: str) -> str:
+    return (f"CAST(year({ts}) AS INTEGER) AS extract_year, CAST(month({ts}) AS INTEGER) AS extract_month, "
+            f"CAST(day({ts}) AS INTEGER) AS extract_date, strftime({ts}, '%H:%M:%S') AS extract_time")
+
+
+def _latest_sql(name: str, typed_select: str, source: str, cols: list[str]) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in cols if c != "id")
+    return f"""
+{name} AS (
+  SELECT {", ".join(cols)} FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ts DESC NULLS LAST, {order}) AS _rn
+    FROM (SELECT {typed_select}, CAST(extraction_datetime AS TIMESTAMP) AS _ts
+          FROM (SELECT *, CAST(extraction_datetime AS TIMESTAMP) AS _t FROM {source})))
+  WHERE _rn = 1)"""
+
+
+_ARTIST_COLS = ["id", "name", "genres_array", "popularity", "extraction_datetime", "extract_year",
+                "extract_month", "extract_date", "extract_time", "source", "data_version", "timezone"]
+_ALBUM_COLS = ["id", "name", "release_date", "total_tracks", "popularity", "artists_array",
+               "artists_ids_array", "tracks_array", "tracks_ids_array", "extraction_datetime",
+               "extract_year", "extract_month", "extract_date", "extract_time", "source",
+               "extractor", "data_version", "timezone"]
+_TRACK_COLS = ["id", "name", "artists_array", "artists_ids_array", "album_name", "album_id",
+               "duration_ms", "explicit", "popularity", "extraction_datetime", "extract_year",
+               "extract_month", "extract_date", "extract_time", "source", "timezone"]
+
+STAGING_SQL_CTES = ",".join([
+    _latest_sql("staging_artists", f"""id, name, {_split('genres')} AS genres_array,
+        CAST(popularity AS INTEGER) AS popularity, extraction_datetime, {_stamp_parts('_t')},
+        source, data_version, timezone""",
+                "raw_artists", _ARTIST_COLS),
+    _latest_sql("staging_albums", f"""id, name, release_date, CAST(total_tracks AS INTEGER) AS total_tracks,
+        CAST(popularity AS INTEGER) AS popularity, {_split('artist_names')} AS artists_array,
+        {_split('artist_ids')} AS artists_ids_array, {_split('track_names')} AS tracks_array,
+        {_split('track_ids')} AS tracks_ids_array, extraction_datetime, {_stamp_parts('_t')},
+        source, extractor, data_version, timezone""", "raw_albums", _ALBUM_COLS),
+    _latest_sql("staging_tracks", f"""id, name, {_split('artist_names')} AS artists_array,
+        {_split('artist_ids')} AS artists_ids_array, album_name, album_id,
+        CAST(duration_ms AS INTEGER) AS duration_ms, explicit, CAST(popularity AS INTEGER) AS popularity,
+        extraction_datetime, {_stamp_parts('_t')}, source, timezone""", "raw_tracks", _TRACK_COLS),
+])
+
+STAGING_ARTISTS_SQL = f"WITH {RAW_TABLES_SQL_CTES}, {STAGING_SQL_CTES} SELECT * FROM staging_artists"
+STAGING_ALBUMS_SQL = f"WITH {RAW_TABLES_SQL_CTES}, {STAGING_SQL_CTES} SELECT * FROM staging_albums"
+STAGING_TRACKS_SQL = f"WITH {RAW_TABLES_SQL_CTES}, {STAGING_SQL_CTES} SELECT * FROM staging_tracks"
+
+
+def with_staging_sql(select: str, extra_ctes: str = "") -> str:
+    """Wrap a DuckDB ``SELECT`` so it can read raw_* and staging_* CTEs."""
+    extra = f", {extra_ctes}" if extra_ctes else ""
+    return f"WITH {RAW_TABLES_SQL_CTES}, {STAGING_SQL_CTES}{extra} {select}"
