@@ -99,3 +99,150 @@ def required_fields_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def flatten_array_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Artist records with every list-of-text column joined as text."""
     return load.flatten_array_columns(read_records(spark, base_dir)["artists"])
+
+
+# Catalogue reports -------------------------------------------------------
+
+def _genre_pairs(models):
+    from cadence.plans.dims import genre_pairs
+    return genre_pairs(models["staging_artists"])
+
+
+def artist_track_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per credited artist: current tracks, albums and explicit tracks."""
+    from cadence.plans import reports
+    return reports.artist_track_counts(_models(spark, base_dir)["staging_tracks"])
+
+
+def genre_track_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre: artists, current tracks and mean duration without fan-out double counting."""
+    from cadence.plans import reports
+    m = _models(spark, base_dir)
+    return reports.genre_track_stats(m["staging_tracks"], _genre_pairs(m))
+
+
+def explicit_share_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of explicit current tracks per genre."""
+    from cadence.plans import reports
+    m = _models(spark, base_dir)
+    return reports.explicit_share_by_genre(m["staging_tracks"], _genre_pairs(m))
+
+
+def top_tracks_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most popular current tracks of every credited artist."""
+    from cadence.plans import reports
+    return reports.top_tracks_per_artist(_models(spark, base_dir)["staging_tracks"])
+
+
+def top_artists_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most popular staged artists of every genre."""
+    from cadence.plans import reports
+    m = _models(spark, base_dir)
+    return reports.top_artists_per_genre(m["staging_artists"], _genre_pairs(m))
+
+
+def collaboration_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artist pairs credited together on current tracks."""
+    from cadence.plans import reports
+    return reports.collaboration_pairs(_models(spark, base_dir)["staging_tracks"])
+
+
+def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genre pairs held by the same artists."""
+    from cadence.plans import reports
+    return reports.genre_cooccurrence(_models(spark, base_dir)["staging_artists"])
+
+
+# Audits --------------------------------------------------------------------
+
+def credit_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credited names paired with the credited id at the same position."""
+    from cadence.plans import quality
+    m = _models(spark, base_dir)
+    return quality.credit_pairs(m["staging_albums"], m["staging_tracks"])
+
+
+def credit_only_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credited names matching no staged artist, with credit counts."""
+    from cadence.plans import quality
+    m = _models(spark, base_dir)
+    return quality.credit_only_artists(m["staging_artists"], m["staging_albums"], m["staging_tracks"])
+
+
+def homonym_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names that stand for more than one artist id."""
+    from cadence.plans import quality
+    m = _models(spark, base_dir)
+    return quality.homonym_artists(m["staging_artists"], m["staging_albums"], m["staging_tracks"])
+
+
+def orphan_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged tracks whose album is missing or not staged."""
+    from cadence.plans import quality
+    m = _models(spark, base_dir)
+    return quality.orphan_tracks(m["staging_tracks"], m["staging_albums"])
+
+
+def name_split_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rows whose credit names and ids no longer pair up."""
+    from cadence.plans import quality
+    m = _models(spark, base_dir)
+    return quality.name_split_mismatch(m["staging_albums"], m["staging_tracks"])
+
+
+def album_track_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged albums whose declared and listed track counts differ."""
+    from cadence.plans import quality
+    return quality.album_track_gaps(_models(spark, base_dir)["staging_albums"])
+
+
+def album_release_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged albums released per calendar month."""
+    from cadence.plans import quality
+    m = _models(spark, base_dir)
+    return quality.album_release_counts(m["staging_albums"], m["dim_date"])
+
+
+def high_water_marks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest extraction stamp of each record table."""
+    from cadence.plans import quality
+    return quality.high_water_marks(read_records(spark, base_dir))
+
+
+def record_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records delivered more than once in one run, or with a null id."""
+    from cadence.plans import quality
+    return quality.record_key_check(read_records(spark, base_dir))
+
+
+def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and distinct tracks delivered per extraction stamp."""
+    from cadence.plans import quality
+    return quality.run_summary(read_records(spark, base_dir))
+
+
+def artist_first_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last extraction and popularity range of every artist."""
+    from cadence.plans import quality
+    return quality.artist_first_last_seen(read_records(spark, base_dir)["artists"])
+
+
+# Versions and history -----------------------------------------------------
+
+def popularity_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of a track's popularity between consecutive runs."""
+    from cadence.plans import history
+    return history.popularity_changes(read_records(spark, base_dir)["tracks"])
+
+
+def current_catalog_as_of(spark: SparkSession, base_dir: str,
+                          as_of: str = "2025-04-01 00:00:00") -> DataFrame:
+    """Every track as it stood at ``as_of``."""
+    from cadence.plans import history
+    return history.current_catalog_as_of(read_records(spark, base_dir)["tracks"], as_of)
+
+
+def track_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """True type-2 history of each track and credited artist over all runs."""
+    from cadence.plans import history
+    return history.track_history(history.track_versions(read_records(spark, base_dir)["tracks"]))

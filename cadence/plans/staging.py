@@ -92,12 +92,15 @@ def _stamp_parts(ts: str) -> str:
             f"CAST(day({ts}) AS INTEGER) AS extract_date, strftime({ts}, '%H:%M:%S') AS extract_time")
 
 
-def _latest_sql(name: str, typed_select: str, source: str, cols: list[str]) -> str:
+def _latest_sql(name: str, typed_select: str, source: str, cols: list[str],
+                per_stamp: bool = False) -> str:
     order = ", ".join(f"{c} DESC NULLS LAST" for c in cols if c != "id")
+    keep = ", ".join(cols + (["_ts"] if per_stamp else []))
+    part = "id, _ts" if per_stamp else "id"
     return f"""
 {name} AS (
-  SELECT {", ".join(cols)} FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ts DESC NULLS LAST, {order}) AS _rn
+  SELECT {keep} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY _ts DESC NULLS LAST, {order}) AS _rn
     FROM (SELECT {typed_select}, CAST(extraction_datetime AS TIMESTAMP) AS _ts
           FROM (SELECT *, CAST(extraction_datetime AS TIMESTAMP) AS _t FROM {source})))
   WHERE _rn = 1)"""
@@ -113,6 +116,11 @@ _TRACK_COLS = ["id", "name", "artists_array", "artists_ids_array", "album_name",
                "duration_ms", "explicit", "popularity", "extraction_datetime", "extract_year",
                "extract_month", "extract_date", "extract_time", "source", "timezone"]
 
+_TYPED_TRACKS_SQL = f"""id, name, {_split('artist_names')} AS artists_array,
+        {_split('artist_ids')} AS artists_ids_array, album_name, album_id,
+        CAST(duration_ms AS INTEGER) AS duration_ms, explicit, CAST(popularity AS INTEGER) AS popularity,
+        extraction_datetime, {_stamp_parts('_t')}, source, timezone"""
+
 STAGING_SQL_CTES = ",".join([
     _latest_sql("staging_artists", f"""id, name, {_split('genres')} AS genres_array,
         CAST(popularity AS INTEGER) AS popularity, extraction_datetime, {_stamp_parts('_t')},
@@ -123,10 +131,8 @@ STAGING_SQL_CTES = ",".join([
         {_split('artist_ids')} AS artists_ids_array, {_split('track_names')} AS tracks_array,
         {_split('track_ids')} AS tracks_ids_array, extraction_datetime, {_stamp_parts('_t')},
         source, extractor, data_version, timezone""", "raw_albums", _ALBUM_COLS),
-    _latest_sql("staging_tracks", f"""id, name, {_split('artist_names')} AS artists_array,
-        {_split('artist_ids')} AS artists_ids_array, album_name, album_id,
-        CAST(duration_ms AS INTEGER) AS duration_ms, explicit, CAST(popularity AS INTEGER) AS popularity,
-        extraction_datetime, {_stamp_parts('_t')}, source, timezone""", "raw_tracks", _TRACK_COLS),
+    _latest_sql("staging_tracks", _TYPED_TRACKS_SQL, "raw_tracks", _TRACK_COLS),
+    _latest_sql("track_versions", _TYPED_TRACKS_SQL, "raw_tracks", _TRACK_COLS, per_stamp=True),
 ])
 
 STAGING_ARTISTS_SQL = f"WITH {RAW_TABLES_SQL_CTES}, {STAGING_SQL_CTES} SELECT * FROM staging_artists"
