@@ -246,3 +246,77 @@ def track_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """True type-2 history of each track and credited artist over all runs."""
     from cadence.plans import history
     return history.track_history(history.track_versions(read_records(spark, base_dir)["tracks"]))
+
+
+# Extraction ----------------------------------------------------------------
+
+def _payloads(spark: SparkSession, base_dir: str):
+    from cadence.sources.tables import read_payloads
+    return read_payloads(spark, base_dir)
+
+
+def crawl_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artist ids a crawl follows, in crawl order."""
+    from cadence.plans import extract
+    return extract.crawl_candidates(_payloads(spark, base_dir)["search_results"])
+
+
+def extract_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nested artist records of one crawl."""
+    from cadence.plans import extract
+    p = _payloads(spark, base_dir)
+    return extract.extract_artists(p["search_results"], p["artist_payloads"])
+
+
+def extract_albums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nested album records of one crawl."""
+    from cadence.plans import extract
+    return extract.extract_albums(_payloads(spark, base_dir))
+
+
+def extract_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nested track records of one crawl."""
+    from cadence.plans import extract
+    return extract.extract_tracks(_payloads(spark, base_dir))
+
+
+def missing_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids the crawl wanted but found no payload for."""
+    from cadence.plans import extract
+    return extract.missing_details(_payloads(spark, base_dir))
+
+
+def extract_catalog(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Whole extract job; writes JSON under ``out_root`` (default: a fresh folder
+    below the session's checkpoint folder) and reports counts."""
+    from cadence.plans import extract
+    from cadence.session import scratch_path
+    return extract.extract_catalog(_payloads(spark, base_dir),
+                                   out_root or scratch_path(spark, "extract"))
+
+
+# Sinks ----------------------------------------------------------------------
+
+def json_sink(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the three record tables as nested JSON; return albums as read back."""
+    from cadence.schemas import ALBUM_RECORDS
+    from cadence.session import scratch_path
+    from cadence.sources.json_files import read_json, write_json
+    root = (out_root or scratch_path(spark, "json-sink")).rstrip("/")
+    records = read_records(spark, base_dir)
+    for entity, df in records.items():
+        write_json(df, f"{root}/{entity}")
+    return read_json(spark, f"{root}/albums", ALBUM_RECORDS)
+
+
+def load_raw_tables(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace raw.albums, raw.artists and raw.tracks; report their row counts."""
+    from cadence.session import scratch_path
+    return load.load_raw_tables(read_records(spark, base_dir), root or scratch_path(spark, "raw"))
+
+
+def warehouse_build(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild every warehouse table by layer; report row counts."""
+    from cadence.plans.warehouse import warehouse_build as build
+    from cadence.session import scratch_path
+    return build(read_records(spark, base_dir), root or scratch_path(spark, "warehouse"))

@@ -56,3 +56,22 @@ def extend_keys(existing: DataFrame | None, rows: DataFrame, natural_key: Sequen
     old = matched.where(F.col(sk_col).isNotNull())
     new = matched.where(F.col(sk_col).isNull()).drop(sk_col)
     return old.unionByName(assign_keys(new, natural_key, sk_col, offset=top))
+
+
+def global_row_number(df: DataFrame, group_col: str, order_cols: Sequence[str],
+                      out_col: str) -> DataFrame:
+    """1-based row number over ``(group_col, *order_cols)`` without one global task.
+
+    Rows are numbered inside each group; each group's start is the running
+    total of the per-group counts, computed over the group-count table (one
+    row per group) and joined back. Groups must be small enough to sort in
+    one task (here: one search term's hits).
+    """
+    inner = df.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(group_col).orderBy(*order_cols)))
+    counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select(group_col, F.coalesce(F.sum("_n").over(
+        Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
+    return (inner.join(starts, group_col)
+            .withColumn(out_col, (F.col("_start") + F.col("_rn")).cast("bigint"))
+            .drop("_rn", "_start"))
