@@ -320,3 +320,42 @@ def warehouse_build(spark: SparkSession, base_dir: str, root: str | None = None)
     from cadence.plans.warehouse import warehouse_build as build
     from cadence.session import scratch_path
     return build(read_records(spark, base_dir), root or scratch_path(spark, "warehouse"))
+
+
+# Incremental runs -----------------------------------------------------------
+
+def staging_tracks_incremental(spark: SparkSession, base_dir: str, state_root: str | None = None,
+                               full_refresh: bool = False) -> DataFrame:
+    """Staging tracks maintained run by run with committed state."""
+    from cadence.plans import incremental
+    from cadence.session import scratch_path
+    state = incremental.staging_tracks_incremental(
+        read_records(spark, base_dir)["tracks"], state_root or scratch_path(spark, "staging-tracks"),
+        full_refresh)
+    return state.select("id", "popularity", "extraction_datetime")
+
+
+def surrogate_key_stability(spark: SparkSession, base_dir: str, state_root: str | None = None) -> DataFrame:
+    """Track surrogate keys assigned run by run."""
+    from cadence.plans import incremental
+    from cadence.session import scratch_path
+    return incremental.surrogate_key_stability(read_records(spark, base_dir)["tracks"],
+                                               state_root or scratch_path(spark, "track-keys"))
+
+
+def incremental_warehouse_run(spark: SparkSession, base_dir: str, state_root: str | None = None) -> DataFrame:
+    """Warehouse maintained run by run; returns the final genre dimension."""
+    from cadence.plans import incremental
+    from cadence.session import scratch_path
+    tables = incremental.incremental_warehouse(read_records(spark, base_dir),
+                                               state_root or scratch_path(spark, "warehouse-runs"))
+    return tables["dim_genre"]
+
+
+def incremental_track_fact(spark: SparkSession, base_dir: str, state_root: str | None = None) -> DataFrame:
+    """Track fact after run-by-run maintenance (rows reflect each track's last refresh)."""
+    from cadence.plans import incremental
+    from cadence.session import scratch_path
+    tables = incremental.incremental_warehouse(read_records(spark, base_dir),
+                                               state_root or scratch_path(spark, "warehouse-runs"))
+    return tables["track_fact"]

@@ -43,7 +43,8 @@ def merge_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str
     """
     if target is None:
         return source
-    return target.join(source.select(*keys), list(keys), "left_anti").unionByName(source)
+    kept = target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)
+    return kept.unionByName(source)
 
 
 def merge_replace_groups(target: DataFrame | None, source: DataFrame,
@@ -55,8 +56,8 @@ def merge_replace_groups(target: DataFrame | None, source: DataFrame,
     """
     if target is None:
         return source
-    return (target.join(source.select(*keys).distinct(), list(keys), "left_anti")
-            .unionByName(source))
+    kept = target.join(source.select(*keys).distinct(), list(keys), "left_anti").select(*target.columns)
+    return kept.unionByName(source)
 
 
 def append(target: DataFrame | None, source: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ def spark():
     checkpoints = tempfile.mkdtemp(prefix="cadence-tests-")
     session = build_session("local[4]", "cadence-tests", {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
         "spark.checkpoint.dir": checkpoints,
         "spark.sql.warehouse.dir": os.path.join(checkpoints, "warehouse"),
     })
