@@ -359,3 +359,39 @@ def incremental_track_fact(spark: SparkSession, base_dir: str, state_root: str |
     tables = incremental.incremental_warehouse(read_records(spark, base_dir),
                                                state_root or scratch_path(spark, "warehouse-runs"))
     return tables["track_fact"]
+
+
+# Streams --------------------------------------------------------------------
+
+def _stream_args(spark: SparkSession, base_dir: str, table: str, out_root: str | None, label: str):
+    from cadence.session import scratch_path
+    # A one-name glob lets the file stream source watch a single Parquet file.
+    return "%s/{%s.parquet}" % (base_dir.rstrip("/"), table), out_root or scratch_path(spark, label)
+
+
+def stream_latest_tracks(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Latest version of every track, maintained from a stream of track records."""
+    from cadence.streaming import tracks
+    src, out = _stream_args(spark, base_dir, "track_records", out_root, "stream-latest")
+    return tracks.latest_tracks(spark, src, out)
+
+
+def stream_track_history(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Track and artist version history, maintained from a stream of track records."""
+    from cadence.streaming import tracks
+    src, out = _stream_args(spark, base_dir, "track_records", out_root, "stream-history")
+    return tracks.track_history_stream(spark, src, out)
+
+
+def stream_new_artists(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Each artist announced once, when first extracted."""
+    from cadence.streaming import tracks
+    src, out = _stream_args(spark, base_dir, "artist_records", out_root, "stream-artists")
+    return tracks.new_artists(spark, src, out)
+
+
+def stream_daily_track_counts(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Track records and distinct tracks per extraction day, from a stream."""
+    from cadence.streaming import tracks
+    src, out = _stream_args(spark, base_dir, "track_records", out_root, "stream-daily")
+    return tracks.daily_track_counts(spark, src, out)
