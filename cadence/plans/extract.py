@@ -220,6 +220,10 @@ SELECT DISTINCT * FROM (
         "extract_albums": f"WITH {ctes} SELECT * FROM x_albums",
         "extract_tracks": f"WITH {ctes} SELECT * FROM x_tracks",
         "missing_details": missing,
+        "extract_catalog": f"""WITH {ctes}
+SELECT 'artists' AS entity, count(*) AS rows, count(DISTINCT id) AS distinct_ids FROM x_artists
+UNION ALL SELECT 'albums', count(*), count(DISTINCT id) FROM x_albums
+UNION ALL SELECT 'tracks', count(*), count(DISTINCT id) FROM x_tracks""",
     }
 
 

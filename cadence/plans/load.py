@@ -158,3 +158,8 @@ WITH m AS (
     CASE WHEN timezone IS NULL THEN 'timezone' END)
   FROM track_records)
 SELECT * FROM m WHERE missing <> ''"""
+
+LOAD_RAW_TABLES_SQL = """
+SELECT 'albums' AS table_name, count(*) AS rows FROM album_records
+UNION ALL SELECT 'artists', count(*) FROM artist_records
+UNION ALL SELECT 'tracks', count(*) FROM track_records"""

@@ -86,3 +86,40 @@ def warehouse_build(records: dict[str, DataFrame], root: str | None = None) -> D
         models[name] = stored
         counts.append((layer, name, stored.count()))
     return spark.createDataFrame(counts, "layer string, table_name string, rows bigint")
+
+
+def _warehouse_sql():
+    from cadence.plans.dims import DIM_DATE_SQL, GENRE_PAIRS_SQL_CTE
+    from cadence.plans.facts import FACT_SQL_CTES
+    from cadence.plans.quality import QUALITY_SQL_CTES
+    from cadence.plans.staging import with_staging_sql
+    calendar = DIM_DATE_SQL.replace("ORDER BY date", "")
+    counts = {
+        "staging_artists": "SELECT count(*) FROM staging_artists",
+        "staging_albums": "SELECT count(*) FROM staging_albums",
+        "staging_tracks": "SELECT count(*) FROM staging_tracks",
+        "all_artists_data": """SELECT (SELECT count(*) FROM staging_artists) + (
+            SELECT count(DISTINCT name) FROM credit_names c
+            WHERE NOT EXISTS (SELECT 1 FROM staging_artists s WHERE trim(s.name) = c.name))""",
+        "bridge_album_artists": "SELECT count(*) FROM (SELECT unnest(artists_array) FROM staging_albums)",
+        "bridge_tracks_artists": "SELECT count(*) FROM (SELECT unnest(artists_ids_array) FROM staging_tracks)",
+        "dim_albums": "SELECT count(*) FROM staging_albums",
+        "dim_artists": "SELECT count(*) FROM staging_artists",
+        "dim_track": "SELECT count(*) FROM staging_tracks",
+        "dim_genre": "SELECT count(*) FROM genre_pairs",
+        "dim_date": "SELECT count(*) FROM calendar",
+        "track_fact": "SELECT count(*) FROM track_fact",
+        "scd2_model": "SELECT count(*) FROM track_fact",
+    }
+    layer = dict((name, lay) for lay, name in LAYOUT)
+    body = " UNION ALL ".join(
+        f"SELECT '{layer[n]}' AS layer, '{n}' AS table_name, ({q}) AS rows" for n, q in counts.items())
+    return with_staging_sql(body, f"{GENRE_PAIRS_SQL_CTE}, {FACT_SQL_CTES}, {QUALITY_SQL_CTES}"), calendar
+
+
+def _warehouse_build_sql() -> str:
+    body, calendar = _warehouse_sql()
+    return f"WITH calendar AS ({calendar}), counts AS ({body}) SELECT * FROM counts"
+
+
+WAREHOUSE_BUILD_SQL = _warehouse_build_sql()

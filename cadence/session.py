@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is shared by every task of that one process.
+        root = tempfile.mkdtemp(prefix="cadence-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
