@@ -395,3 +395,43 @@ def stream_daily_track_counts(spark: SparkSession, base_dir: str, out_root: str
     from cadence.streaming import tracks
     src, out = _stream_args(spark, base_dir, "track_records", out_root, "stream-daily")
     return tracks.daily_track_counts(spark, src, out)
+
+
+# Network, sketches and learning --------------------------------------------
+
+def collaboration_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communities of co-credited artists on current tracks."""
+    from cadence.plans import network
+    return network.collaboration_components(_models(spark, base_dir)["staging_tracks"])
+
+
+def genre_inference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suggested genres for credited artists without genres, from co-credited artists."""
+    from cadence.plans import network
+    m = _models(spark, base_dir)
+    return network.genre_suggestions(m["staging_tracks"], _genre_pairs(m))
+
+
+def approx_distinct_tracks_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct tracks per credited artist over all records."""
+    from cadence.plans import sketches
+    return sketches.approx_distinct_tracks_per_artist(read_records(spark, base_dir)["tracks"])
+
+
+def approx_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median and 90th-percentile track length per credited artist."""
+    from cadence.plans import sketches
+    return sketches.approx_duration_quantiles(_models(spark, base_dir)["staging_tracks"])
+
+
+def approx_top_credited_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty artists credited on the most records."""
+    from cadence.plans import sketches
+    return sketches.top_credited_artists(read_records(spark, base_dir)["tracks"])
+
+
+def explicit_flag_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of a classifier of the explicit flag."""
+    from cadence.plans import learning
+    m = _models(spark, base_dir)
+    return learning.explicit_flag_model(m["staging_tracks"], m["staging_albums"])
