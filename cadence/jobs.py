@@ -36,7 +36,9 @@ def staging_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def all_artists_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Artist roster with surrogate keys, checked unique and non-null."""
-    roster = _models(spark, base_dir)["all_artists_data"]
+    from cadence.session import cut_lineage
+    # Materialised once so the key check and the caller read the same rows.
+    roster = cut_lineage(_models(spark, base_dir)["all_artists_data"])
     assert_primary_key(roster, ["artist_sk"], "all_artists_data")
     return roster
 
@@ -435,3 +437,18 @@ def explicit_flag_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from cadence.plans import learning
     m = _models(spark, base_dir)
     return learning.explicit_flag_model(m["staging_tracks"], m["staging_albums"])
+
+
+# Run-over-run trends ---------------------------------------------------------
+
+def genre_popularity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and genre: artists holding it and their popularity range."""
+    from cadence.plans import trends
+    return trends.genre_popularity_trend(read_records(spark, base_dir)["artists"])
+
+
+def album_completeness_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: albums delivered and how many arrived with every listed track."""
+    from cadence.plans import trends
+    r = read_records(spark, base_dir)
+    return trends.album_completeness_by_run(r["albums"], r["tracks"])

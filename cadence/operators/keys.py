@@ -22,11 +22,13 @@ def assign_keys(df: DataFrame, natural_key: Sequence[str], sk_col: str,
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*natural_key), F.lit(buckets)).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
-    numbered = tagged.withColumn(
+    numbered = df.withColumn("_bucket", bucket).withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*natural_key)))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most `buckets` rows: a proven bound, so broadcasting is safe.
+    # Bucket sizes come from the numbered rows themselves: the aggregate sits
+    # on the same bucket exchange, which Spark reuses, so the input is
+    # computed and shuffled once. At most `buckets` rows: a proven bound, so
+    # broadcasting the start table is safe.
+    counts = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
     starts = counts.select(
         "_bucket",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(

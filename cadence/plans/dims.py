@@ -24,13 +24,24 @@ def _keyed_dimension(rows: DataFrame, key: str, sk: str, existing: DataFrame | N
     return merge_upsert(existing.select(*columns) if existing is not None else None, keyed, [key])
 
 
-def dim_albums(staging_albums: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """One row per staged album; the release date stays unnormalised text."""
-    rows = staging_albums.select(
+def album_rows(staging_albums: DataFrame) -> DataFrame:
+    """Album dimension attributes without the surrogate key."""
+    return staging_albums.select(
         F.col("id").alias("album_id"), F.col("name").alias("album_name"),
         F.col("release_date").alias("album_release_date"),
         F.col("total_tracks").alias("album_total_tracks"),
         F.col("popularity").alias("album_popularity"))
+
+
+def artist_rows(roster: DataFrame) -> DataFrame:
+    """Artist dimension attributes without the surrogate key (roster rows with an id)."""
+    return (roster.where(F.col("artist_id").isNotNull())
+            .select("artist_id", F.col("name").alias("artist_name")))
+
+
+def dim_albums(staging_albums: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """One row per staged album; the release date stays unnormalised text."""
+    rows = album_rows(staging_albums)
     cols = ["album_sk", "album_id", "album_name", "album_release_date",
             "album_total_tracks", "album_popularity"]
     return _keyed_dimension(rows, "album_id", "album_sk", existing, cols)
@@ -38,8 +49,7 @@ def dim_albums(staging_albums: DataFrame, existing: DataFrame | None = None) ->
 
 def dim_artists(roster: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One row per roster artist with an id; credit-only names are absent."""
-    rows = (roster.where(F.col("artist_id").isNotNull())
-            .select("artist_id", F.col("name").alias("artist_name")))
+    rows = artist_rows(roster)
     return _keyed_dimension(rows, "artist_id", "artist_sk", existing,
                             ["artist_sk", "artist_id", "artist_name"])
 

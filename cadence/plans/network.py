@@ -32,7 +32,6 @@ def genre_suggestions(staging_tracks: DataFrame, genre_pairs: DataFrame, top_n:
     are always candidates. ``targets`` (``artist_id``) defaults to every
     credited artist without a genre pair (credit-only or genreless ones).
     """
-    spark = staging_tracks.sparkSession
     pairs = collaboration_pairs(staging_tracks)
     links = (pairs.select(F.col("artist_a").alias("artist_id"), F.col("artist_b").alias("neighbour"),
                           "shared_tracks")
@@ -44,8 +43,8 @@ def genre_suggestions(staging_tracks: DataFrame, genre_pairs: DataFrame, top_n:
     targets = targets.select("artist_id").distinct()
     links = links.join(targets, "artist_id", "left_semi")
     held = genre_pairs.select(F.col("artist_id").alias("neighbour"), "genre")
-    n_pairs = genre_pairs.count()
-    prior = genre_pairs.groupBy("genre").agg((F.count(F.lit(1)) / F.lit(max(n_pairs, 1))).alias("prior"))
+    n_pairs = genre_pairs.select(F.count(F.lit(1))).scalar()
+    prior = genre_pairs.groupBy("genre").agg((F.count(F.lit(1)) / n_pairs).alias("prior"))
     # The few most common genres (top_n strings) join every target as candidates.
     common = [r.genre for r in prior.orderBy(F.desc("prior"), F.asc("genre")).limit(top_n).collect()]
     votes = (links.join(held, "neighbour").groupBy("artist_id", "genre")

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from cadence.operators.checks import assert_primary_key
 from cadence.plans.bridges import bridge_album_artists, bridge_tracks_artists
-from cadence.plans.dims import dim_albums, dim_artists, dim_date, dim_genre, dim_track
+from cadence.plans.dims import album_rows, artist_rows, dim_albums, dim_artists, dim_date, dim_genre, dim_track
 from cadence.plans.facts import scd2_model, track_fact
 from cadence.plans.load import flatten_albums, flatten_artists, flatten_tracks
-from cadence.plans.roster import all_artists_data
+from cadence.plans.roster import all_artists_data, roster_rows
 from cadence.plans.staging import staging_albums, staging_artists, staging_tracks
 from cadence.sources.catalog import write_layer_table
 
@@ -59,8 +59,14 @@ def build_models(records: dict[str, DataFrame]) -> Models:
         "dim_track": lambda m: dim_track(m["staging_tracks"]),
         "dim_genre": lambda m: dim_genre(m["staging_artists"]),
         "dim_date": lambda m: dim_date(m["staging_albums"]),
+        # The fact reads dimension attributes only, so in a lazily composed
+        # plan it skips key assignment altogether.
         "track_fact": lambda m: track_fact(
-            m["staging_tracks"], m["dim_albums"], m["dim_artists"], m["dim_genre"]),
+            m["staging_tracks"],
+            m["dim_albums"] if "dim_albums" in m else album_rows(m["staging_albums"]),
+            m["dim_artists"] if "dim_artists" in m else artist_rows(
+                roster_rows(m["staging_artists"], m["staging_albums"], m["staging_tracks"])),
+            m["dim_genre"]),
         "scd2_model": lambda m: scd2_model(m["track_fact"]),
     }
     return Models(builders)
