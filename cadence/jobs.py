@@ -81,16 +81,25 @@ def scd2_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return _models(spark, base_dir)["scd2_model"]
 
 
-def load_raw_artists(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load.flatten_artists(read_records(spark, base_dir)["artists"])
+def _load_one(spark: SparkSession, base_dir: str, entity: str, root: str | None) -> DataFrame:
+    from cadence.session import scratch_path
+    return load.load_raw_table(read_records(spark, base_dir)[entity], entity,
+                               root or scratch_path(spark, "raw"))
+
+
+def load_raw_artists(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace raw.artists with the flattened artist records; returns the stored table."""
+    return _load_one(spark, base_dir, "artists", root)
 
 
-def load_raw_albums(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load.flatten_albums(read_records(spark, base_dir)["albums"])
+def load_raw_albums(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace raw.albums with the flattened album records; returns the stored table."""
+    return _load_one(spark, base_dir, "albums", root)
 
 
-def load_raw_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load.flatten_tracks(read_records(spark, base_dir)["tracks"])
+def load_raw_tracks(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace raw.tracks with the flattened track records; returns the stored table."""
+    return _load_one(spark, base_dir, "tracks", root)
 
 
 def required_fields_check(spark: SparkSession, base_dir: str) -> DataFrame:

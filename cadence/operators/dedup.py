@@ -8,33 +8,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _struct_of(df: DataFrame, first: Sequence[str]) -> tuple[Column, list[str]]:
-    rest = [c for c in df.columns if c not in first]
-    return F.struct(*[F.col(c) for c in [*first, *rest]]), [*first, *rest]
+def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], greatest: bool,
+                  method: str) -> DataFrame:
+    others = [c for c in df.columns if c not in keys]
+    rest = [c for c in others if c not in order]
+    if method == "window":
+        direction = ((lambda c: F.col(c).desc_nulls_last()) if greatest
+                     else (lambda c: F.col(c).asc_nulls_first()))
+        w = Window.partitionBy(*keys).orderBy(*[direction(c) for c in [*order, *rest]])
+        return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    if method != "aggregate":
+        raise ValueError(f"method must be 'window' or 'aggregate', got {method!r}")
+    payload = F.struct(*[F.col(c) for c in [*order, *rest]])
+    best = (F.max if greatest else F.min)(payload).alias("_best")
+    out = df.groupBy(*keys).agg(best)
+    return out.select(*[F.col(k) for k in keys], *[F.col("_best")[c].alias(c) for c in others]) \
+        .select(*df.columns)
 
 
-def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                     method: str = "window") -> DataFrame:
     """One row per key: the greatest row comparing ``order`` then every other
     column left to right (nulls lowest, arrays element-wise).
 
-    Written as ``max(struct(...))`` so the shuffle carries at most one row per
-    key and map partition: a key holding a large share of all rows is folded
-    before the exchange instead of landing in one task.
+    ``window`` (batch) is ``row_number() = 1``: Spark adds a partial group
+    limit before the shuffle, so a key holding a large share of all rows
+    sends one row per map partition. ``aggregate`` is ``max(struct(...))``,
+    which also combines map-side and is what streaming queries support.
     """
-    others = [c for c in df.columns if c not in keys]
-    payload, _ = _struct_of(df.select(*others), list(order))
-    out = df.groupBy(*keys).agg(F.max(payload).alias("_best"))
-    return out.select(*[F.col(k) for k in keys], *[F.col("_best")[c].alias(c) for c in others]) \
-        .select(*df.columns)
+    return _pick_per_key(df, keys, order, True, method)
 
 
-def least_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the least row by ``order`` then the other columns."""
-    others = [c for c in df.columns if c not in keys]
-    payload, _ = _struct_of(df.select(*others), list(order))
-    out = df.groupBy(*keys).agg(F.min(payload).alias("_best"))
-    return out.select(*[F.col(k) for k in keys], *[F.col("_best")[c].alias(c) for c in others]) \
-        .select(*df.columns)
+def least_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  method: str = "window") -> DataFrame:
+    """One row per key: the least row by ``order`` then the other columns (nulls lowest)."""
+    return _pick_per_key(df, keys, order, False, method)
 
 
 def first_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],

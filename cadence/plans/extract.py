@@ -121,10 +121,11 @@ def missing_details(payloads: dict[str, DataFrame]) -> DataFrame:
     cands = crawl_candidates(payloads["search_results"]).select(F.col("artist_id").alias("id"))
     artist = cands.join(payloads["artist_payloads"], "id", "left_anti")
     artists = extract_artists(payloads["search_results"], payloads["artist_payloads"])
-    taken = taken_albums(artists, payloads["album_lists"]).select(F.col("album_id").alias("id"))
+    taken = (taken_albums(artists, payloads["album_lists"]).select(F.col("album_id").alias("id"))
+             .where(F.col("id").isNotNull()))
     album = taken.join(payloads["album_payloads"], "id", "left_anti")
     fetched = payloads["album_payloads"].join(taken, "id", "left_semi")
-    wanted = fetched.select(F.explode("tracks.items.id").alias("id"))
+    wanted = fetched.select(F.explode("tracks.items.id").alias("id")).where(F.col("id").isNotNull())
     track = wanted.join(payloads["track_payloads"], "id", "left_anti")
     return (artist.select(F.lit("artist").alias("level"), "id")
             .unionByName(album.select(F.lit("album").alias("level"), "id"))

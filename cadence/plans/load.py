@@ -7,6 +7,8 @@ No shuffle happens here: each is a narrow projection of its input.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from cadence.operators.checks import missing_fields
 from cadence.schemas import OPTIONAL_FIELDS
 from cadence.sources.catalog import write_layer_table
 
+log = logging.getLogger(__name__)
+
 def _meta() -> list:
     return [F.col("extraction_datetime"), F.col("source"),
             F.coalesce(F.col("extractor"), F.lit("unknown")).alias("extractor"),
@@ -79,17 +83,34 @@ def required_fields_report(records: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def load_raw_table(records: DataFrame, entity: str, root: str | None = None,
+                   layer: str = "raw") -> DataFrame:
+    """Flatten one entity's records and replace ``layer.entity``; returns the stored table.
+
+    Records lacking a mandatory field are reported, not dropped: they are
+    written to ``layer.<entity>_issues`` (replaced on every load) and counted
+    in a warning, and still loaded as they are.
+    """
+    spark = records.sparkSession
+    issues = missing_fields(records, OPTIONAL_FIELDS[entity]).where(F.col("missing") != "") \
+        .select("id", "extraction_datetime", "missing")
+    stored_issues = spark.table(write_layer_table(issues, layer, f"{entity}_issues", root))
+    bad = stored_issues.count()
+    if bad:
+        log.warning("%d %s records lack a mandatory field; see %s.%s_issues", bad, entity, layer, entity)
+    return spark.table(write_layer_table(FLATTENERS[entity](records), layer, entity, root))
+
+
 def load_raw_tables(records: dict[str, DataFrame], root: str | None = None,
                     layer: str = "raw") -> DataFrame:
     """Write raw.albums, raw.artists and raw.tracks, replacing earlier tables.
 
-    Returns one row per table with its row count, read back from the table.
+    Each table is loaded independently. Returns one row per table with its
+    row count, read back from the table.
     """
     spark = records["tracks"].sparkSession
-    rows = []
-    for name in ("albums", "artists", "tracks"):
-        qualified = write_layer_table(FLATTENERS[name](records[name]), layer, name, root)
-        rows.append((name, spark.table(qualified).count()))
+    rows = [(name, load_raw_table(records[name], name, root, layer).count())
+            for name in ("albums", "artists", "tracks")]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 

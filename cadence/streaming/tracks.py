@@ -65,7 +65,8 @@ def _typed_track_versions_agg(stream: DataFrame, keys: list[str]) -> DataFrame:
     typed = type_tracks(flatten_tracks(stream))
     cols = typed.columns
     keyed = typed.withColumn("_stamp", parse_stamp("extraction_datetime"))
-    return greatest_per_key(keyed, keys, ["_stamp", *[c for c in cols if c not in keys]])
+    return greatest_per_key(keyed, keys, ["_stamp", *[c for c in cols if c not in keys]],
+                            method="aggregate")
 
 
 def latest_tracks(spark: SparkSession, source: str, out_root: str,
