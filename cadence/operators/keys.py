@@ -60,20 +60,38 @@ def extend_keys(existing: DataFrame | None, rows: DataFrame, natural_key: Sequen
     return old.unionByName(assign_keys(new, natural_key, sk_col, offset=top))
 
 
+def running_offsets(counts: DataFrame, order_col: str, count_col: str,
+                    block: int = 1 << 16) -> DataFrame:
+    """(order_col, _start): the sum of ``count_col`` over rows with a smaller ``order_col``.
+
+    A two-level prefix sum: running totals inside blocks of ``block``
+    consecutive order values, plus each block's start from the block totals.
+    No task sorts more than one block, and the single-partition step only
+    sees one row per block. ``order_col`` is integral and unique.
+    """
+    before = Window.unboundedPreceding
+    per = counts.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block)))
+    within = per.select(order_col, "_blk", F.coalesce(F.sum(count_col).over(
+        Window.partitionBy("_blk").orderBy(order_col).rowsBetween(before, -1)), F.lit(0)).alias("_in"))
+    blocks = per.groupBy("_blk").agg(F.sum(count_col).alias("_bn"))
+    starts = blocks.select("_blk", F.coalesce(F.sum("_bn").over(
+        Window.orderBy("_blk").rowsBetween(before, -1)), F.lit(0)).alias("_bs"))
+    return within.join(starts, "_blk").select(order_col, (F.col("_bs") + F.col("_in")).alias("_start"))
+
+
 def global_row_number(df: DataFrame, group_col: str, order_cols: Sequence[str],
                       out_col: str) -> DataFrame:
     """1-based row number over ``(group_col, *order_cols)`` without one global task.
 
     Rows are numbered inside each group; each group's start is the running
-    total of the per-group counts, computed over the group-count table (one
-    row per group) and joined back. Groups must be small enough to sort in
-    one task (here: one search term's hits).
+    total of the per-group counts (:func:`running_offsets`). ``group_col``
+    is integral; a group must be small enough to sort in one task (here:
+    one search term's hits).
     """
     inner = df.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(group_col).orderBy(*order_cols)))
     counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select(group_col, F.coalesce(F.sum("_n").over(
-        Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
+    starts = running_offsets(counts, group_col, "_n")
     return (inner.join(starts, group_col)
             .withColumn(out_col, (F.col("_start") + F.col("_rn")).cast("bigint"))
             .drop("_rn", "_start"))
