@@ -107,37 +107,44 @@ WAREHOUSE_TABLES = [
 
 
 def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | None,
-                  put=None) -> dict[str, DataFrame]:
+                  put_all=None) -> dict[str, DataFrame]:
     """One run's next warehouse state from the run's records and the previous state.
 
-    ``put(name, df)`` stores a table and returns it read back; tables are
-    stored in dependency order so each later one scans stored files.
+    ``put_all(tables)`` stores a level of independent tables and returns them
+    read back; levels are stored in dependency order so each later table
+    scans stored files instead of recomputing its inputs.
     """
     p = prev or {}
-    put = put or (lambda name, df: df)
+    put_all = put_all or (lambda tables: tables)
     raw = {"artists": flatten_artists(records["artists"]), "albums": flatten_albums(records["albums"]),
            "tracks": flatten_tracks(records["tracks"])}
-    fresh_ar = put("_fresh_artists", _fresh(raw["artists"], stg.type_artists, p.get("staging_artists")))
-    fresh_al = put("_fresh_albums", _fresh(raw["albums"], stg.type_albums, p.get("staging_albums")))
-    fresh_tr = put("_fresh_tracks", _fresh(raw["tracks"], stg.type_tracks, p.get("staging_tracks")))
-    out = {}
-    out["staging_artists"] = put("staging_artists", merge_upsert(p.get("staging_artists"), fresh_ar, ["id"]))
-    out["staging_albums"] = put("staging_albums", merge_upsert(p.get("staging_albums"), fresh_al, ["id"]))
-    out["staging_tracks"] = put("staging_tracks", merge_upsert(p.get("staging_tracks"), fresh_tr, ["id"]))
+    # The run's entering rows feed several tables; they are cached for the
+    # run (recomputable from their deterministic lineage if a block is lost).
+    fresh_ar = _fresh(raw["artists"], stg.type_artists, p.get("staging_artists")).persist()
+    fresh_al = _fresh(raw["albums"], stg.type_albums, p.get("staging_albums")).persist()
+    fresh_tr = _fresh(raw["tracks"], stg.type_tracks, p.get("staging_tracks")).persist()
+    out = put_all({
+        "staging_artists": merge_upsert(p.get("staging_artists"), fresh_ar, ["id"]),
+        "staging_albums": merge_upsert(p.get("staging_albums"), fresh_al, ["id"]),
+        "staging_tracks": merge_upsert(p.get("staging_tracks"), fresh_tr, ["id"]),
+    })
     s_ar, s_al, s_tr = out["staging_artists"], out["staging_albums"], out["staging_tracks"]
-    out["all_artists_data"] = put("all_artists_data", all_artists_data(
-        s_ar, s_al, s_tr, existing=p.get("all_artists_data")))
-    out["bridge_album_artists"] = put("bridge_album_artists", bridge_album_artists(s_al))
-    out["bridge_tracks_artists"] = put("bridge_tracks_artists", bridge_tracks_artists(s_tr))
-    out["dim_albums"] = put("dim_albums", dim_albums(fresh_al, existing=p.get("dim_albums")))
-    out["dim_artists"] = put("dim_artists", dim_artists(out["all_artists_data"], existing=p.get("dim_artists")))
-    out["dim_track"] = put("dim_track", dim_track(fresh_tr, existing=p.get("dim_track")))
-    out["dim_genre"] = put("dim_genre", dim_genre(fresh_ar, existing=p.get("dim_genre")))
-    out["dim_date"] = put("dim_date", dim_date(s_al, existing=p.get("dim_date")))
+    out.update(put_all({
+        "all_artists_data": all_artists_data(s_ar, s_al, s_tr, existing=p.get("all_artists_data")),
+        "bridge_album_artists": bridge_album_artists(s_al),
+        "bridge_tracks_artists": bridge_tracks_artists(s_tr),
+        "dim_albums": dim_albums(fresh_al, existing=p.get("dim_albums")),
+        "dim_track": dim_track(fresh_tr, existing=p.get("dim_track")),
+        "dim_genre": dim_genre(fresh_ar, existing=p.get("dim_genre")),
+        "dim_date": dim_date(s_al, existing=p.get("dim_date")),
+        "track_history": track_history(fresh_tr.withColumn("_stamp", parse_stamp(STAMP)),
+                                       history=p.get("track_history")),
+    }))
+    out.update(put_all({"dim_artists": dim_artists(out["all_artists_data"], existing=p.get("dim_artists"))}))
     refreshed = track_fact(fresh_tr, out["dim_albums"], out["dim_artists"], out["dim_genre"])
-    out["track_fact"] = put("track_fact", refresh_track_fact(p.get("track_fact"), refreshed))
-    versions = fresh_tr.withColumn("_stamp", parse_stamp(STAMP))
-    out["track_history"] = put("track_history", track_history(versions, history=p.get("track_history")))
+    out.update(put_all({"track_fact": refresh_track_fact(p.get("track_fact"), refreshed)}))
+    for df in (fresh_ar, fresh_al, fresh_tr):
+        df.unpersist()
     return out
 
 
@@ -154,7 +161,7 @@ def incremental_warehouse(records: dict[str, DataFrame], state_root: str) -> dic
         batch = {k: _in_run(v, texts) for k, v in records.items()}
         run_id += 1
         writer = state.begin(run_id)
-        current = warehouse_run(batch, current, writer.put)
+        current = warehouse_run(batch, current, writer.put_all)
         writer.commit(stamp)
     return current
 

@@ -29,6 +29,16 @@ LAYOUT = [
     ("fact", "track_fact"), ("fact", "scd2_model"),
 ]
 
+# Tables of one level depend only on earlier levels and are written together.
+LEVELS = [
+    ["staging_artists", "staging_albums", "staging_tracks"],
+    ["all_artists_data", "bridge_album_artists", "bridge_tracks_artists", "dim_albums", "dim_track",
+     "dim_genre", "dim_date"],
+    ["dim_artists"],
+    ["track_fact"],
+    ["scd2_model"],
+]
+
 
 class Models(dict):
     """Model name -> DataFrame, built on first access so unused models cost nothing."""
@@ -79,19 +89,30 @@ def warehouse_build(records: dict[str, DataFrame], root: str | None = None) -> D
     key is checked unique and non-null before it is written. Returns
     (layer, table_name, rows) per written table.
     """
+    from cadence.sources.state import run_concurrently
     spark = records["tracks"].sparkSession
     models = build_models(records)
-    counts = []
-    for layer, name in LAYOUT:
-        df = models[name]
-        if name == "all_artists_data":
-            assert_primary_key(df, ["artist_sk"], "all_artists_data")
-        qualified = write_layer_table(df, layer, name, root)
-        stored = spark.table(qualified)
-        # Downstream models read the stored table instead of recomputing it.
-        models[name] = stored
-        counts.append((layer, name, stored.count()))
-    return spark.createDataFrame(counts, "layer string, table_name string, rows bigint")
+    layer_of = {name: layer for layer, name in LAYOUT}
+    counts = {}
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        stored = spark.table(write_layer_table(df, layer_of[name], name, root))
+        counts[name] = stored.count()
+        return stored
+
+    for level in LEVELS:
+        built = {name: models[name] for name in level}
+        if "all_artists_data" in built:
+            # The roster is stored first, then its key is checked on the stored rows.
+            built["all_artists_data"] = store("all_artists_data", built["all_artists_data"])
+            assert_primary_key(built["all_artists_data"], ["artist_sk"], "all_artists_data")
+        todo = {n: (lambda n=n, d=d: store(n, d)) for n, d in built.items() if n != "all_artists_data"}
+        stored = run_concurrently(todo)
+        stored.update({n: d for n, d in built.items() if n == "all_artists_data"})
+        # Downstream models read the stored tables instead of recomputing them.
+        models.update(stored)
+    rows = [(layer, name, counts[name]) for layer, name in LAYOUT]
+    return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
 
 
 def _warehouse_sql():
