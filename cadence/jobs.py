@@ -44,30 +44,37 @@ def all_artists_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bridge_album_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bridge from each staged album to each credited artist name."""
     return _models(spark, base_dir)["bridge_album_artists"]
 
 
 def bridge_tracks_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bridge from each staged track to each credited artist id."""
     return _models(spark, base_dir)["bridge_tracks_artists"]
 
 
 def dim_albums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Album dimension with surrogate keys."""
     return _models(spark, base_dir)["dim_albums"]
 
 
 def dim_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artist dimension: roster artists that have an id, with surrogate keys."""
     return _models(spark, base_dir)["dim_artists"]
 
 
 def dim_track(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Track dimension with surrogate keys."""
     return _models(spark, base_dir)["dim_track"]
 
 
 def dim_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genre dimension at (genre, artist) grain with an MD5 id of the genre."""
     return _models(spark, base_dir)["dim_genre"]
 
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar from the earliest to the latest album release, ordered by date."""
     return _models(spark, base_dir)["dim_date"]
 
 

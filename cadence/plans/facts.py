@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.hashing import surrogate_hash
+from cadence.functions.hashing import NULL_SENTINEL, surrogate_hash
 from cadence.operators.history import add_validity
 from cadence.operators.merge import merge_replace_groups
 from cadence.operators.relational import lookup_join
@@ -101,7 +101,7 @@ track_fact AS (
 
 
 def _hash_sql(cols: list[str]) -> str:
-    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '_dbt_utils_surrogate_key_null_')" for c in cols)
+    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '{NULL_SENTINEL}')" for c in cols)
     return f"md5(concat_ws('-', {parts}))"
 
 

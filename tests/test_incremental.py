@@ -69,6 +69,9 @@ def test_incremental_warehouse_genres(spark, data_root, scratch):
     hist = tables["track_history"]
     current = hist.where("is_current").groupBy("track_id", "artist_id").count()
     assert current.where("count > 1").count() == 0
+    # Run-by-run history equals the history built from all versions at once.
+    from cadence.plans.history import HISTORY_SQL
+    assert_matches(hist, duck(base), HISTORY_SQL["track_history"])
 
 
 def test_three_batches_of_fixture(spark):
