@@ -27,20 +27,21 @@ def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], grea
 
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     method: str = "window") -> DataFrame:
+                     method: str = "aggregate") -> DataFrame:
     """One row per key: the greatest row comparing ``order`` then every other
     column left to right (nulls lowest, arrays element-wise).
 
-    ``window`` (batch) is ``row_number() = 1``: Spark adds a partial group
-    limit before the shuffle, so a key holding a large share of all rows
-    sends one row per map partition. ``aggregate`` is ``max(struct(...))``,
-    which also combines map-side and is what streaming queries support.
+    ``aggregate`` (the default) is ``max(struct(...))``: partial aggregation
+    folds a key holding a large share of all rows map-side, sorting by the
+    key only; streaming queries support it too. ``window`` is
+    ``row_number() = 1``, which Spark plans with a partial group limit
+    before the shuffle.
     """
     return _pick_per_key(df, keys, order, True, method)
 
 
 def least_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  method: str = "window") -> DataFrame:
+                  method: str = "aggregate") -> DataFrame:
     """One row per key: the least row by ``order`` then the other columns (nulls lowest)."""
     return _pick_per_key(df, keys, order, False, method)
 

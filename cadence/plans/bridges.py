@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from cadence.operators.relational import unnest
 
 
 def bridge_album_artists(staging_albums: DataFrame) -> DataFrame:
@@ -12,8 +13,8 @@ def bridge_album_artists(staging_albums: DataFrame) -> DataFrame:
     Names went through the ', ' text round trip, so a name containing ', '
     appears as its pieces.
     """
-    return staging_albums.select(F.col("id").alias("album_id"),
-                                 F.explode("artists_array").alias("artist_name"))
+    return unnest(staging_albums.withColumnRenamed("id", "album_id"), "artists_array", "artist_name",
+                  ["album_id"])
 
 
 def bridge_tracks_artists(staging_tracks: DataFrame) -> DataFrame:
@@ -22,8 +23,8 @@ def bridge_tracks_artists(staging_tracks: DataFrame) -> DataFrame:
     The column is called ``artist_name`` for compatibility with the
     warehouse's published layout, but it holds the credited artist **id**.
     """
-    return staging_tracks.select(F.col("id").alias("track_id"),
-                                 F.explode("artists_ids_array").alias("artist_name"))
+    return unnest(staging_tracks.withColumnRenamed("id", "track_id"), "artists_ids_array", "artist_name",
+                  ["track_id"])
 
 
 # Reference SQL (DuckDB) over the record tables.

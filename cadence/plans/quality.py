@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadence.functions.dates import normalize_partial_date, parse_date_strict
 from cadence.functions.timestamps import parse_stamp
 from cadence.operators.merge import FLOOR_STAMP
-from cadence.operators.relational import zip_by_position
+from cadence.operators.relational import anti_join, union_distinct, zip_by_position
 from cadence.plans.roster import credit_names
 
 RECORD_TABLES = ["artist_records", "album_records", "track_records"]
@@ -28,7 +28,7 @@ def credit_only_artists(staging_artists: DataFrame, staging_albums: DataFrame,
     staged = staging_artists.select(F.trim("name").alias("name"))
     counts = credit_names(staging_albums, staging_tracks).groupBy("name").agg(
         F.count(F.lit(1)).alias("credits"))
-    return counts.join(staged, "name", "left_anti")
+    return anti_join(counts, staged, "name")
 
 
 def homonym_artists(staging_artists: DataFrame, staging_albums: DataFrame,
@@ -38,7 +38,7 @@ def homonym_artists(staging_artists: DataFrame, staging_albums: DataFrame,
     credited = (credit_pairs(staging_albums, staging_tracks)
                 .where(F.col("artist_id").isNotNull())
                 .select(F.col("artist_name").alias("name"), "artist_id"))
-    named = staged.unionByName(credited).distinct()
+    named = union_distinct(staged, credited)
     staged_ids = staging_artists.select(F.col("id").alias("artist_id"), F.lit(1).alias("_staged")).distinct()
     return (named.join(staged_ids, "artist_id", "left")
             .groupBy("name").agg(F.count(F.lit(1)).alias("ids"),

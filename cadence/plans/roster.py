@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.keys import extend_keys
+from cadence.operators.relational import anti_join
 
 ROSTER_COLUMNS = ["artist_sk", "artist_id", "name", "popularity"]
 
@@ -29,7 +30,7 @@ def roster_rows(staging_artists: DataFrame, staging_albums: DataFrame,
     staged = staging_artists.select(F.col("id").alias("artist_id"),
                                     F.trim("name").alias("name"), "popularity")
     names = credit_names(staging_albums, staging_tracks).distinct()
-    only = (names.join(staged.select("name"), "name", "left_anti")
+    only = (anti_join(names, staged.select("name"), "name")
             .select(F.lit(None).cast("string").alias("artist_id"), "name",
                     F.lit(None).cast("int").alias("popularity")))
     return staged.unionByName(only)

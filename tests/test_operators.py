@@ -82,3 +82,19 @@ def test_zip_by_position_names_decide_rows(spark):
     got = [(r.position, r.artist_name, r.artist_id)
            for r in zip_by_position(df, "names", "ids", ["id"]).orderBy("position").collect()]
     assert got == [(1, "Cy", "a3"), (2, "Jr.", "a2"), (3, "Bo", None)]
+
+
+def test_unnest_append_and_unions(spark):
+    from cadence.operators.merge import append
+    from cadence.operators.relational import unnest, unnest_with_position, union_null_padded
+    df = spark.createDataFrame([("a", ["x", "x", "y"]), ("b", []), ("c", None)], "k string, v array<string>")
+    assert sorted(map(tuple, unnest(df, "v", "e", ["k"]).collect())) == [("a", "x"), ("a", "x"), ("a", "y")]
+    outer = sorted(map(tuple, unnest(df, "v", "e", ["k"], outer=True).collect()), key=repr)
+    assert outer == sorted([("a", "x"), ("a", "x"), ("a", "y"), ("b", None), ("c", None)], key=repr)
+    pos = [(r.e, r.position) for r in unnest_with_position(df, "v", "e", ["k"]).orderBy("position").collect()]
+    assert pos == [("x", 1), ("x", 2), ("y", 3)]
+    wide = spark.createDataFrame([("a1", "Ada", 90)], "artist_id string, name string, popularity int")
+    narrow = spark.createDataFrame([("Guest",), ("Guest",)], "name string")
+    padded = sorted(map(tuple, union_null_padded(wide, narrow).collect()), key=repr)
+    assert padded == sorted([("a1", "Ada", 90), (None, "Guest", None)], key=repr)
+    assert append(None, narrow).count() == 2 and append(narrow, narrow).count() == 4
