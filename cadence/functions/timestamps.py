@@ -17,11 +17,15 @@ def parse_stamp(text: Column | str) -> Column:
 
 
 def split_timestamp(text: Column | str, alias: str) -> list[Column]:
-    """Year, month, day of month (as ints) and ``HH:mm:ss`` text of a stamp."""
+    """Year, month, day of month (as ints) and ``HH:mm:ss`` text of a stamp.
+
+    Every part is read from the zone-less value itself, so the session time
+    zone (and its daylight-saving gaps) never shifts the wall-clock time.
+    """
     ts = parse_stamp(text)
     return [
         F.year(ts).alias(f"{alias}_year"),
         F.month(ts).alias(f"{alias}_month"),
         F.dayofmonth(ts).alias(f"{alias}_date"),
-        F.date_format(ts, "HH:mm:ss").alias(f"{alias}_time"),
+        F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts)).alias(f"{alias}_time"),
     ]

@@ -118,11 +118,15 @@ def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | No
     put_all = put_all or (lambda tables: tables)
     raw = {"artists": flatten_artists(records["artists"]), "albums": flatten_albums(records["albums"]),
            "tracks": flatten_tracks(records["tracks"])}
-    # The run's entering rows feed several tables; they are cached for the
-    # run (recomputable from their deterministic lineage if a block is lost).
-    fresh_ar = _fresh(raw["artists"], stg.type_artists, p.get("staging_artists")).persist()
-    fresh_al = _fresh(raw["albums"], stg.type_albums, p.get("staging_albums")).persist()
-    fresh_tr = _fresh(raw["tracks"], stg.type_tracks, p.get("staging_tracks")).persist()
+    # The run's entering rows feed several tables, so they are stored first
+    # (their write is the last stage of a shuffle, which adaptive execution
+    # coalesces) and read back by every later table of the run.
+    fresh = put_all({
+        "_fresh_artists": _fresh(raw["artists"], stg.type_artists, p.get("staging_artists")),
+        "_fresh_albums": _fresh(raw["albums"], stg.type_albums, p.get("staging_albums")),
+        "_fresh_tracks": _fresh(raw["tracks"], stg.type_tracks, p.get("staging_tracks")),
+    })
+    fresh_ar, fresh_al, fresh_tr = fresh["_fresh_artists"], fresh["_fresh_albums"], fresh["_fresh_tracks"]
     out = put_all({
         "staging_artists": merge_upsert(p.get("staging_artists"), fresh_ar, ["id"]),
         "staging_albums": merge_upsert(p.get("staging_albums"), fresh_al, ["id"]),
@@ -143,8 +147,6 @@ def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | No
     out.update(put_all({"dim_artists": dim_artists(out["all_artists_data"], existing=p.get("dim_artists"))}))
     refreshed = track_fact(fresh_tr, out["dim_albums"], out["dim_artists"], out["dim_genre"])
     out.update(put_all({"track_fact": refresh_track_fact(p.get("track_fact"), refreshed)}))
-    for df in (fresh_ar, fresh_al, fresh_tr):
-        df.unpersist()
     return out
 
 

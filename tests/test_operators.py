@@ -98,3 +98,15 @@ def test_unnest_append_and_unions(spark):
     padded = sorted(map(tuple, union_null_padded(wide, narrow).collect()), key=repr)
     assert padded == sorted([("a1", "Ada", 90), (None, "Guest", None)], key=repr)
     assert append(None, narrow).count() == 2 and append(narrow, narrow).count() == 4
+
+
+def test_stamp_parts_ignore_session_time_zone(spark):
+    from cadence.functions.timestamps import split_timestamp
+    df = spark.createDataFrame([("2025-03-09T02:30:00.5",), ("2025-03-31T05:19:30",)], "s string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [tuple(r) for r in df.select(*split_timestamp("s", "x")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [(2025, 3, 9, "02:30:00"), (2025, 3, 31, "05:19:30")]
