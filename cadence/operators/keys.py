@@ -24,10 +24,9 @@ def assign_keys(df: DataFrame, natural_key: Sequence[str], sk_col: str,
     bucket = F.pmod(F.xxhash64(*natural_key), F.lit(buckets)).cast("int")
     numbered = df.withColumn("_bucket", bucket).withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*natural_key)))
-    # Bucket sizes come from the numbered rows themselves: the aggregate sits
-    # on the same bucket exchange, which Spark reuses, so the input is
-    # computed and shuffled once. At most `buckets` rows: a proven bound, so
-    # broadcasting the start table is safe.
+    # Bucket sizes: only the natural key feeds this branch, so Catalyst
+    # prunes it down to the key columns. At most `buckets` rows: a proven
+    # bound, so broadcasting the start table is safe.
     counts = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
     starts = counts.select(
         "_bucket",

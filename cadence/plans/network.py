@@ -68,3 +68,23 @@ def genre_suggestions(staging_tracks: DataFrame, genre_pairs: DataFrame, top_n:
                                top_n)
     return ranked.select("artist_id", F.col("rank").cast("int"), "genre", "score", "shared_tracks",
                          "neighbours")
+
+
+def _components_sql():
+    from cadence.plans.staging import with_staging_sql
+    return with_staging_sql("""
+SELECT c.node AS artist_id, c.comp AS component_id, s.component_size
+FROM (SELECT node, min(comp) AS comp FROM reach GROUP BY node) c
+JOIN (SELECT comp, count(*) AS component_size
+      FROM (SELECT node, min(comp) AS comp FROM reach GROUP BY node) GROUP BY comp) s
+  ON s.comp = c.comp""", """
+credits AS (SELECT DISTINCT id, unnest(artists_ids_array) AS node FROM staging_tracks),
+links AS (SELECT DISTINCT a.node AS a, b.node AS b FROM credits a JOIN credits b
+          ON a.id = b.id AND a.node <> b.node),
+reach(node, comp) AS (
+  SELECT DISTINCT node, node FROM credits
+  UNION
+  SELECT l.b, r.comp FROM reach r JOIN links l ON l.a = r.node)""").replace("WITH ", "WITH RECURSIVE ", 1)
+
+
+COLLABORATION_COMPONENTS_SQL = _components_sql()

@@ -135,3 +135,11 @@ def test_explicit_model_held_out(spark, data_root):
     assert acc >= max(rate, 1 - rate) - 0.01
     out = jobs.explicit_flag_model(spark, os.path.join(data_root, "sf0.1"))
     assert out.columns == ["track_id", "explicit", "predicted", "probability"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_collaboration_components_recursive_sql(spark, request, which):
+    from tests.oracle import assert_matches
+    base = request.getfixturevalue(which)
+    assert_matches(jobs.collaboration_components(spark, base), duck(base),
+                   network.COLLABORATION_COMPONENTS_SQL)
