@@ -61,18 +61,18 @@ def staging_tracks_incremental(track_records: DataFrame, state_root: str,
 
     ``full_refresh`` ignores earlier state and rebuilds from all records.
     """
-    state = RunState(track_records.sparkSession, state_root)
+    state = RunState(track_records.sparkSession, state_root, {"staging_tracks": ["id"]})
     last = None if full_refresh else state.last()
-    current = state.read(last.path, "staging_tracks") if last else None
+    current = state.read_run(last, "staging_tracks") if last else None
     run_id = last.run_id if last else 0
     for stamp, texts in run_stamps(track_records):
         if last is not None and stamp <= last.stamp:
             continue
         batch = flatten_tracks(_in_run(track_records, texts))
-        nxt = stg.staging_tracks(batch, target=current)
         run_id += 1
-        path = state.commit(run_id, stamp, {"staging_tracks": nxt})
-        current = state.read(path, "staging_tracks")
+        writer = state.begin(run_id)
+        current = writer.put("staging_tracks", stg.staging_tracks(batch, target=current))
+        writer.commit(stamp)
     if current is None:
         current = stg.staging_tracks(flatten_tracks(track_records.limit(0)))
     return current
@@ -80,9 +80,9 @@ def staging_tracks_incremental(track_records: DataFrame, state_root: str,
 
 def surrogate_key_stability(track_records: DataFrame, state_root: str) -> DataFrame:
     """Track keys assigned run by run: a key never changes and later tracks get larger keys."""
-    state = RunState(track_records.sparkSession, state_root)
+    state = RunState(track_records.sparkSession, state_root, {"track_keys": ["track_id"]})
     last = state.last()
-    keys = state.read(last.path, "track_keys") if last else None
+    keys = state.read_run(last, "track_keys") if last else None
     run_id = last.run_id if last else 0
     for stamp, texts in run_stamps(track_records):
         if last is not None and stamp <= last.stamp:
@@ -94,11 +94,19 @@ def surrogate_key_stability(track_records: DataFrame, state_root: str) -> DataFr
                             new, ["track_id"], "track_sk")
         nxt = keyed if keys is None else keys.unionByName(keyed.select(*keys.columns))
         run_id += 1
-        path = state.commit(run_id, stamp, {"track_keys": nxt.select("track_id", "track_sk", "first_seen")})
-        keys = state.read(path, "track_keys")
+        writer = state.begin(run_id)
+        keys = writer.put("track_keys", nxt.select("track_id", "track_sk", "first_seen"))
+        writer.commit(stamp)
     return keys.select("track_id", "track_sk", "first_seen")
 
 
+# Keyed state tables are stored bucketed by the key their next merge joins on.
+WAREHOUSE_BUCKETS = {
+    "staging_artists": ["id"], "staging_albums": ["id"], "staging_tracks": ["id"],
+    "dim_albums": ["album_id"], "dim_track": ["track_id"], "dim_artists": ["artist_id"],
+    "track_fact": ["track_id"],
+}
+
 WAREHOUSE_TABLES = [
     "staging_artists", "staging_albums", "staging_tracks", "all_artists_data",
     "bridge_album_artists", "bridge_tracks_artists", "dim_albums", "dim_artists", "dim_track",
@@ -153,9 +161,9 @@ def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | No
 def incremental_warehouse(records: dict[str, DataFrame], state_root: str) -> dict[str, DataFrame]:
     """Apply every not yet committed run; returns the final state's tables."""
     spark = records["tracks"].sparkSession
-    state = RunState(spark, state_root)
+    state = RunState(spark, state_root, WAREHOUSE_BUCKETS)
     last = state.last()
-    current = {t: state.read(last.path, t) for t in WAREHOUSE_TABLES} if last else None
+    current = {t: state.read_run(last, t) for t in WAREHOUSE_TABLES} if last else None
     run_id = last.run_id if last else 0
     for stamp, texts in run_stamps(*records.values()):
         if last is not None and stamp <= last.stamp:
