@@ -61,7 +61,8 @@ def staging_tracks_incremental(track_records: DataFrame, state_root: str,
 
     ``full_refresh`` ignores earlier state and rebuilds from all records.
     """
-    state = RunState(track_records.sparkSession, state_root, {"staging_tracks": ["id"]})
+    state = RunState(track_records.sparkSession, state_root, {"staging_tracks": ["id"]},
+                     input_rows=track_records.count())
     last = None if full_refresh else state.last()
     current = state.read_run(last, "staging_tracks") if last else None
     run_id = last.run_id if last else 0
@@ -71,7 +72,8 @@ def staging_tracks_incremental(track_records: DataFrame, state_root: str,
         batch = flatten_tracks(_in_run(track_records, texts))
         run_id += 1
         writer = state.begin(run_id)
-        current = writer.put("staging_tracks", stg.staging_tracks(batch, target=current))
+        current = writer.put("staging_tracks", stg.staging_tracks(batch, target=current,
+                                                                  align=lambda df: state.align(df, "staging_tracks")))
         writer.commit(stamp)
     if current is None:
         current = stg.staging_tracks(flatten_tracks(track_records.limit(0)))
@@ -80,7 +82,8 @@ def staging_tracks_incremental(track_records: DataFrame, state_root: str,
 
 def surrogate_key_stability(track_records: DataFrame, state_root: str) -> DataFrame:
     """Track keys assigned run by run: a key never changes and later tracks get larger keys."""
-    state = RunState(track_records.sparkSession, state_root, {"track_keys": ["track_id"]})
+    state = RunState(track_records.sparkSession, state_root, {"track_keys": ["track_id"]},
+                     input_rows=track_records.count())
     last = state.last()
     keys = state.read_run(last, "track_keys") if last else None
     run_id = last.run_id if last else 0
@@ -115,7 +118,7 @@ WAREHOUSE_TABLES = [
 
 
 def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | None,
-                  put_all=None) -> dict[str, DataFrame]:
+                  put_all=None, align=None) -> dict[str, DataFrame]:
     """One run's next warehouse state from the run's records and the previous state.
 
     ``put_all(tables)`` stores a level of independent tables and returns them
@@ -124,6 +127,7 @@ def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | No
     """
     p = prev or {}
     put_all = put_all or (lambda tables: tables)
+    align = align or (lambda df, table: df)
     raw = {"artists": flatten_artists(records["artists"]), "albums": flatten_albums(records["albums"]),
            "tracks": flatten_tracks(records["tracks"])}
     # The run's entering rows feed several tables, so they are stored first
@@ -136,9 +140,9 @@ def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | No
     })
     fresh_ar, fresh_al, fresh_tr = fresh["_fresh_artists"], fresh["_fresh_albums"], fresh["_fresh_tracks"]
     out = put_all({
-        "staging_artists": merge_upsert(p.get("staging_artists"), fresh_ar, ["id"]),
-        "staging_albums": merge_upsert(p.get("staging_albums"), fresh_al, ["id"]),
-        "staging_tracks": merge_upsert(p.get("staging_tracks"), fresh_tr, ["id"]),
+        "staging_artists": merge_upsert(p.get("staging_artists"), align(fresh_ar, "staging_artists"), ["id"]),
+        "staging_albums": merge_upsert(p.get("staging_albums"), align(fresh_al, "staging_albums"), ["id"]),
+        "staging_tracks": merge_upsert(p.get("staging_tracks"), align(fresh_tr, "staging_tracks"), ["id"]),
     })
     s_ar, s_al, s_tr = out["staging_artists"], out["staging_albums"], out["staging_tracks"]
     out.update(put_all({
@@ -161,7 +165,7 @@ def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | No
 def incremental_warehouse(records: dict[str, DataFrame], state_root: str) -> dict[str, DataFrame]:
     """Apply every not yet committed run; returns the final state's tables."""
     spark = records["tracks"].sparkSession
-    state = RunState(spark, state_root, WAREHOUSE_BUCKETS)
+    state = RunState(spark, state_root, WAREHOUSE_BUCKETS, input_rows=records["tracks"].count())
     last = state.last()
     current = {t: state.read_run(last, t) for t in WAREHOUSE_TABLES} if last else None
     run_id = last.run_id if last else 0
@@ -171,7 +175,7 @@ def incremental_warehouse(records: dict[str, DataFrame], state_root: str) -> dic
         batch = {k: _in_run(v, texts) for k, v in records.items()}
         run_id += 1
         writer = state.begin(run_id)
-        current = warehouse_run(batch, current, writer.put_all)
+        current = warehouse_run(batch, current, writer.put_all, state.align)
         writer.commit(stamp)
     return current
 

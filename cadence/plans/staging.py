@@ -64,21 +64,26 @@ def type_tracks(raw: DataFrame) -> DataFrame:
         STAMP, *split_timestamp(STAMP, "extract"), "source", "timezone")
 
 
-def _stage(raw: DataFrame, typer, target: DataFrame | None) -> DataFrame:
+def _stage(raw: DataFrame, typer, target: DataFrame | None, align=None) -> DataFrame:
     fresh = _latest(typer(high_water_filter(raw, target, STAMP)))
+    if align is not None:
+        fresh = align(fresh)
     return merge_upsert(target, fresh, ["id"])
 
 
-def staging_artists(raw_artists: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    return _stage(raw_artists, type_artists, target)
+def staging_artists(raw_artists: DataFrame, target: DataFrame | None = None, align=None) -> DataFrame:
+    """Staged artists; ``align`` may hash-partition the entering rows like a bucketed target."""
+    return _stage(raw_artists, type_artists, target, align)
 
 
-def staging_albums(raw_albums: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    return _stage(raw_albums, type_albums, target)
+def staging_albums(raw_albums: DataFrame, target: DataFrame | None = None, align=None) -> DataFrame:
+    """Staged albums; ``align`` may hash-partition the entering rows like a bucketed target."""
+    return _stage(raw_albums, type_albums, target, align)
 
 
-def staging_tracks(raw_tracks: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    return _stage(raw_tracks, type_tracks, target)
+def staging_tracks(raw_tracks: DataFrame, target: DataFrame | None = None, align=None) -> DataFrame:
+    """Staged tracks; ``align`` may hash-partition the entering rows like a bucketed target."""
+    return _stage(raw_tracks, type_tracks, target, align)
 
 
 # Reference SQL (DuckDB) for the staged tables, built on the raw-table CTEs.
