@@ -43,10 +43,9 @@ LEVELS = [
 class Models(dict):
     """Model name -> DataFrame, built on first access so unused models cost nothing."""
 
-    def __init__(self, builders, stored=None):
+    def __init__(self, builders):
         super().__init__()
         self._builders = builders
-        self._stored = stored or {}
 
     def __missing__(self, name):
         df = self._builders[name](self)

@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from cadence.functions.timestamps import parse_stamp
 from cadence.operators.dedup import greatest_per_key
 from cadence.plans.history import track_history
-from cadence.plans.load import flatten_artists, flatten_tracks
-from cadence.plans.staging import type_artists, type_tracks
+from cadence.plans.load import flatten_tracks
+from cadence.plans.staging import type_tracks
 from cadence.schemas import ARTIST_RECORDS, TRACK_RECORDS
 
 EPOCH = "1970-01-01 00:00:00"
