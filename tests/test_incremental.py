@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadence.functions.timestamps import parse_stamp
@@ -59,8 +60,9 @@ def test_surrogate_key_laws(spark, sf001, scratch):
     assert sorted(map(tuple, again)) == sorted(map(tuple, keys))
 
 
-def test_incremental_warehouse_genres(spark, data_root, scratch):
-    base = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_incremental_warehouse_genres(spark, data_root, scratch, tables):
+    base = os.path.join(data_root, tables)
     tables = incremental.incremental_warehouse(read_records(spark, base), os.path.join(scratch, "w"))
     assert_matches(tables["dim_genre"], duck(base), incremental.INCREMENTAL_SQL["incremental_warehouse_run"])
     fact_tracks = {r.track_id for r in tables["track_fact"].select("track_id").distinct().collect()}
