@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +77,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, so that Python tasks can import it there.
+
+    Once per Spark application; executors that start later get it as well.
+    """
+    context = spark.sparkContext
+    package = os.path.dirname(os.path.abspath(__file__))
+    name = f"{os.path.basename(package)}.zip"
+    if name not in context._python_includes:
+        archive = os.path.join(tempfile.mkdtemp(prefix="cadence-package-"), name)
+        with zipfile.ZipFile(archive, "w") as out:
+            for folder, _, files in os.walk(package):
+                for file in files:
+                    if file.endswith(".py"):
+                        path = os.path.join(folder, file)
+                        out.write(path, os.path.relpath(path, os.path.dirname(package)))
+        context.addPyFile(archive)
