@@ -120,8 +120,9 @@ def train(texts: DataFrame, usual: np.ndarray, states: int, rounds: int) -> Mode
     random = np.random.default_rng(0)
     count = len(usual)
     model = next_model(np.ones(states), np.eye(states) * 20, random.random((count, states)) * usual[:, None] * 1e4, usual)
-    rows = texts.orderBy(F.xxhash64("symbols"), "symbols").limit(SAMPLE // 4).select(
-        F.substring("symbols", 1, 8 * STRETCH).alias("symbols")).collect()
+    share = max(1, texts.count() // (SAMPLE // 8))
+    rows = (texts.where(F.pmod(F.xxhash64("symbols"), F.lit(share)) == 0).limit(SAMPLE // 4)
+            .select(F.substring("symbols", 1, 8 * STRETCH).alias("symbols")).collect())
     sample = [s for r in rows for s in stretches(bytes(r.symbols))]
     for _ in range(15 if sample else 0):
         model = next_model(*expected_counts(sample, model), usual)
@@ -166,6 +167,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts.select("text"), count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def most_frequent(words: DataFrame, size: int) -> list:
+    """The first ``size`` of ``words`` (word, count) by count and then by word.
+
+    Counts by power of two show which words can be among them, so that tasks
+    send little more than is asked for.
+    """
+    powers = words.groupBy(F.floor(F.log2("count")).alias("power")).count().orderBy(F.desc("power")).collect()
+    above, least = 0, 1
+    for row in powers:
+        above, least = above + row["count"], 1 << row.power
+        if above >= size:
+            break
+    return words.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size).collect()
+
+
 def score_texts(documents: DataFrame, held_out: Column, states: int = 8, rounds: int = 3) -> DataFrame:
     """Score every whole text of ``documents`` (doc_id, text) by a model of those that are not ``held_out``.
 
@@ -180,7 +196,7 @@ def score_texts(documents: DataFrame, held_out: Column, states: int = 8, rounds:
     ends = words.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     room = tokens + PRIOR * (kinds + 1)
     others = words.where(F.col("word") != F.lit(END))
-    listed = others.orderBy(F.desc("count"), "word").limit(LISTED).collect()
+    listed = most_frequent(others, LISTED)
 
     def beyond(size: int) -> DataFrame:
         """The words after the first ``size`` in order of frequency."""

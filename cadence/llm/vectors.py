@@ -91,7 +91,8 @@ def nearest(vectors: DataFrame, is_query: str, best: int = 5, probes: int = 20)
     count = distinct.count()
     queries = rows.where(is_query)
     asked = stored(queries.groupBy("embedding").agg(F.min("vec_id").alias("query")), "vector-queries")
-    sample = distinct.orderBy(F.xxhash64("embedding"), "ids").limit(SAMPLE).select("embedding").toPandas()["embedding"]
+    share = F.pmod(F.xxhash64("embedding"), F.lit(max(1, 2 * count // SAMPLE)))
+    sample = distinct.where(share == 0).limit(SAMPLE).select("embedding").toPandas()["embedding"]
     if not count:
         return rows.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "0D as score")
     sample = unit(np.stack(sample))
