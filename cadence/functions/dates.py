@@ -15,9 +15,13 @@ def normalize_partial_date(text: Column | str) -> Column:
 
 
 def parse_date_strict(text: Column | str) -> Column:
-    """Read text as a date; a non-null text that is no date fails the job."""
+    """Read ``YYYY-MM-DD`` as a date; any other non-null text fails the job.
+
+    The form is checked first, because a cast also takes years alone, longer
+    years and dates with more text behind them.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    parsed = c.try_cast("date")
+    parsed = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c.try_cast("date"))
     return F.when(c.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit("unreadable date: "), c)).cast("date")
                   ).otherwise(parsed)

@@ -89,9 +89,8 @@ def scd2_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _load_one(spark: SparkSession, base_dir: str, entity: str, root: str | None) -> DataFrame:
-    from cadence.session import scratch_path
     return load.load_raw_table(read_records(spark, base_dir)[entity], entity,
-                               root or scratch_path(spark, "raw"))
+                               root)
 
 
 def load_raw_artists(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -273,29 +272,35 @@ def _payloads(spark: SparkSession, base_dir: str):
     return read_payloads(spark, base_dir)
 
 
+def _crawl_stamp(crawled_at: str | None):
+    """The run metadata of a crawl; ``crawled_at`` is its time, as ISO-8601 text."""
+    from cadence.plans.extract import RunStamp
+    return RunStamp(extraction_datetime=crawled_at) if crawled_at else RunStamp()
+
+
 def crawl_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Artist ids a crawl follows, in crawl order."""
     from cadence.plans import extract
     return extract.crawl_candidates(_payloads(spark, base_dir)["search_results"])
 
 
-def extract_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_artists(spark: SparkSession, base_dir: str, crawled_at: str | None = None) -> DataFrame:
     """Nested artist records of one crawl."""
     from cadence.plans import extract
     p = _payloads(spark, base_dir)
-    return extract.extract_artists(p["search_results"], p["artist_payloads"])
+    return extract.extract_artists(p["search_results"], p["artist_payloads"], _crawl_stamp(crawled_at))
 
 
-def extract_albums(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_albums(spark: SparkSession, base_dir: str, crawled_at: str | None = None) -> DataFrame:
     """Nested album records of one crawl."""
     from cadence.plans import extract
-    return extract.extract_albums(_payloads(spark, base_dir))
+    return extract.extract_albums(_payloads(spark, base_dir), _crawl_stamp(crawled_at))
 
 
-def extract_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_tracks(spark: SparkSession, base_dir: str, crawled_at: str | None = None) -> DataFrame:
     """Nested track records of one crawl."""
     from cadence.plans import extract
-    return extract.extract_tracks(_payloads(spark, base_dir))
+    return extract.extract_tracks(_payloads(spark, base_dir), _crawl_stamp(crawled_at))
 
 
 def missing_details(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -304,13 +309,14 @@ def missing_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract.missing_details(_payloads(spark, base_dir))
 
 
-def extract_catalog(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+def extract_catalog(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                    crawled_at: str | None = None) -> DataFrame:
     """Whole extract job; writes JSON under ``out_root`` (default: a fresh folder
     below the session's checkpoint folder) and reports counts."""
     from cadence.plans import extract
     from cadence.session import scratch_path
     return extract.extract_catalog(_payloads(spark, base_dir),
-                                   out_root or scratch_path(spark, "extract"))
+                                   out_root or scratch_path(spark, "extract"), _crawl_stamp(crawled_at))
 
 
 # Sinks ----------------------------------------------------------------------
@@ -329,15 +335,13 @@ def json_sink(spark: SparkSession, base_dir: str, out_root: str | None = None) -
 
 def load_raw_tables(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Replace raw.albums, raw.artists and raw.tracks; report their row counts."""
-    from cadence.session import scratch_path
-    return load.load_raw_tables(read_records(spark, base_dir), root or scratch_path(spark, "raw"))
+    return load.load_raw_tables(read_records(spark, base_dir), root)
 
 
 def warehouse_build(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild every warehouse table by layer; report row counts."""
     from cadence.plans.warehouse import warehouse_build as build
-    from cadence.session import scratch_path
-    return build(read_records(spark, base_dir), root or scratch_path(spark, "warehouse"))
+    return build(read_records(spark, base_dir), root)
 
 
 # Incremental runs -----------------------------------------------------------
@@ -361,21 +365,23 @@ def surrogate_key_stability(spark: SparkSession, base_dir: str, state_root: str
                                                state_root or scratch_path(spark, "track-keys"))
 
 
-def incremental_warehouse_run(spark: SparkSession, base_dir: str, state_root: str | None = None) -> DataFrame:
+def incremental_warehouse_run(spark: SparkSession, base_dir: str, state_root: str | None = None,
+                              full_refresh: bool = False) -> DataFrame:
     """Warehouse maintained run by run; returns the final genre dimension."""
     from cadence.plans import incremental
     from cadence.session import scratch_path
     tables = incremental.incremental_warehouse(read_records(spark, base_dir),
-                                               state_root or scratch_path(spark, "warehouse-runs"))
+                                               state_root or scratch_path(spark, "warehouse-runs"), full_refresh)
     return tables["dim_genre"]
 
 
-def incremental_track_fact(spark: SparkSession, base_dir: str, state_root: str | None = None) -> DataFrame:
+def incremental_track_fact(spark: SparkSession, base_dir: str, state_root: str | None = None,
+                           full_refresh: bool = False) -> DataFrame:
     """Track fact after run-by-run maintenance (rows reflect each track's last refresh)."""
     from cadence.plans import incremental
     from cadence.session import scratch_path
     tables = incremental.incremental_warehouse(read_records(spark, base_dir),
-                                               state_root or scratch_path(spark, "warehouse-runs"))
+                                               state_root or scratch_path(spark, "warehouse-runs"), full_refresh)
     return tables["track_fact"]
 
 

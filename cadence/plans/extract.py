@@ -101,19 +101,19 @@ def extract_albums(payloads: dict[str, DataFrame], stamp: RunStamp = RunStamp())
                     *stamp.columns()))
 
 
-def extract_tracks(payloads: dict[str, DataFrame], stamp: RunStamp = RunStamp(),
-                   albums: DataFrame | None = None) -> DataFrame:
+def extract_tracks(payloads: dict[str, DataFrame], stamp: RunStamp = RunStamp()) -> DataFrame:
     """One row per track element of every extracted album row (duplicates kept).
 
     ``album`` is the parent album's {id, name}, not the track payload's.
     """
-    albums = albums if albums is not None else extract_albums(payloads, stamp)
-    elems = albums.select(F.struct(F.col("id"), F.col("name")).alias("album"),
-                          F.explode("tracks").alias("t")).select("album", F.col("t.id").alias("id"))
-    tp = payloads["track_payloads"].select("id", "name", F.col("artists").alias("artist"),
-                                           "duration_ms", "explicit", "popularity")
-    return elems.join(tp, "id").select("id", "name", "artist", "album", "duration_ms", "explicit",
-                                       "popularity", *stamp.columns())
+    artists = extract_artists(payloads["search_results"], payloads["artist_payloads"], stamp)
+    taken = taken_albums(artists, payloads["album_lists"])
+    # One row per artist that took the album and listed track, then the tracks' only join.
+    wanted = (taken.join(payloads["album_payloads"], F.col("album_id") == F.col("id"))
+              .select(F.struct("id", "name").alias("album"), F.explode("tracks.items.id").alias("id")))
+    tracks = payloads["track_payloads"].withColumnRenamed("artists", "artist")
+    return wanted.join(tracks, "id").select("id", "name", "artist", "album", "duration_ms", "explicit",
+                                            "popularity", *stamp.columns())
 
 
 def missing_details(payloads: dict[str, DataFrame]) -> DataFrame:
@@ -151,9 +151,7 @@ def extract_catalog(payloads: dict[str, DataFrame], out_root: str,
         back = read_json(spark, path, schema)
         counts.append(back.agg(F.lit(entity).alias("entity"), F.count(F.lit(1)).alias("rows"),
                                F.countDistinct("id").alias("distinct_ids")))
-        if entity == "albums":
-            albums_back = back
-    tracks = extract_tracks(payloads, stamp, albums=albums_back)
+    tracks = extract_tracks(payloads, stamp)
     path = write_json(tracks, f"{out_root.rstrip('/')}/tracks")
     back = read_json(spark, path, TRACK_RECORDS)
     counts.append(back.agg(F.lit("tracks").alias("entity"), F.count(F.lit(1)).alias("rows"),

@@ -59,11 +59,11 @@ def staging_tracks_incremental(track_records: DataFrame, state_root: str,
                                full_refresh: bool = False) -> DataFrame:
     """Maintain staging tracks run by run; returns the final state.
 
-    ``full_refresh`` ignores earlier state and rebuilds from all records.
+    ``full_refresh`` rebuilds from all records; the result replaces earlier state once it is complete.
     """
     state = RunState(track_records.sparkSession, state_root, {"staging_tracks": ["id"]},
-                     input_rows=track_records.count())
-    last = None if full_refresh else state.last()
+                     input_rows=track_records.count(), refresh=full_refresh)
+    last = state.last()
     current = state.read_run(last, "staging_tracks") if last else None
     run_id = last.run_id if last else 0
     for stamp, texts in run_stamps(track_records):
@@ -75,6 +75,7 @@ def staging_tracks_incremental(track_records: DataFrame, state_root: str,
         current = writer.put("staging_tracks", stg.staging_tracks(batch, target=current,
                                                                   align=lambda df: state.align(df, "staging_tracks")))
         writer.commit(stamp)
+    state.publish()
     if current is None:
         current = stg.staging_tracks(flatten_tracks(track_records.limit(0)))
     return current
@@ -100,6 +101,8 @@ def surrogate_key_stability(track_records: DataFrame, state_root: str) -> DataFr
         writer = state.begin(run_id)
         keys = writer.put("track_keys", nxt.select("track_id", "track_sk", "first_seen"))
         writer.commit(stamp)
+    if keys is None:
+        return track_records.sparkSession.createDataFrame([], "track_id string, track_sk bigint, first_seen timestamp_ntz")
     return keys.select("track_id", "track_sk", "first_seen")
 
 
@@ -162,10 +165,15 @@ def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | No
     return out
 
 
-def incremental_warehouse(records: dict[str, DataFrame], state_root: str) -> dict[str, DataFrame]:
-    """Apply every not yet committed run; returns the final state's tables."""
+def incremental_warehouse(records: dict[str, DataFrame], state_root: str,
+                          full_refresh: bool = False) -> dict[str, DataFrame]:
+    """Apply every not yet committed run; returns the final state's tables.
+
+    ``full_refresh`` rebuilds everything from the records, keys included; the
+    result replaces earlier state once it is complete.
+    """
     spark = records["tracks"].sparkSession
-    state = RunState(spark, state_root, WAREHOUSE_BUCKETS, input_rows=records["tracks"].count())
+    state = RunState(spark, state_root, WAREHOUSE_BUCKETS, input_rows=records["tracks"].count(), refresh=full_refresh)
     last = state.last()
     current = {t: state.read_run(last, t) for t in WAREHOUSE_TABLES} if last else None
     run_id = last.run_id if last else 0
@@ -177,7 +185,8 @@ def incremental_warehouse(records: dict[str, DataFrame], state_root: str) -> dic
         writer = state.begin(run_id)
         current = warehouse_run(batch, current, writer.put_all, state.align)
         writer.commit(stamp)
-    return current
+    state.publish()
+    return current or warehouse_run({k: v.limit(0) for k, v in records.items()}, None)
 
 
 # Reference SQL (DuckDB): the state equals staging over all records, and the

@@ -49,17 +49,23 @@ def explicit_model_pipeline() -> Pipeline:
     ])
 
 
-def with_credit_rate(data: DataFrame, smoothing: float = 10.0) -> DataFrame:
+def with_credit_rate(data: DataFrame, smoothing: float = 10.0, folds: int = 5) -> DataFrame:
     """Adds ``credit_rate``: the mean smoothed explicit rate of a track's credited
-    artists over the training tracks (the overall rate for unseen artists)."""
+    artists over the training tracks (the overall rate for unseen artists).
+
+    A training track's own fold does not count for it, so its label is not in its rate.
+    """
     train = data.where(~F.col("held_out"))
     prior = train.select(F.avg("label")).scalar()
-    rates = (train.select(F.explode("credits").alias("artist"), "label").groupBy("artist")
-             .agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"))
-             .select("artist", ((F.col("_pos") + smoothing * prior) / (F.col("_n") + smoothing))
-                     .alias("rate")))
-    per_track = (data.select("track_id", F.explode("credits").alias("artist"))
-                 .join(rates, "artist").groupBy("track_id").agg(F.avg("rate").alias("credit_rate")))
+    fold = F.when(~F.col("held_out"), F.pmod(F.xxhash64("track_id", F.lit("fold")), F.lit(folds))).otherwise(-1)
+    credits = data.select("track_id", fold.alias("fold"), "held_out", "label", F.explode("credits").alias("artist"))
+    by_fold = (credits.where(~F.col("held_out")).groupBy("artist", "fold")
+               .agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")))
+    overall = by_fold.groupBy("artist").agg(F.sum("pos").alias("all_pos"), F.sum("n").alias("all_n"))
+    rate = ((F.col("all_pos") - F.coalesce("pos", F.lit(0.0)) + smoothing * prior)
+            / (F.col("all_n") - F.coalesce("n", F.lit(0)) + smoothing))
+    per_track = (credits.select("track_id", "artist", "fold").join(overall, "artist")
+                 .join(by_fold, ["artist", "fold"], "left").groupBy("track_id").agg(F.avg(rate).alias("credit_rate")))
     return (data.join(per_track, "track_id", "left")
             .withColumn("credit_rate", F.coalesce(F.col("credit_rate"), prior)))
 

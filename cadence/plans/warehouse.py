@@ -88,6 +88,7 @@ def warehouse_build(records: dict[str, DataFrame], root: str | None = None) -> D
     key is checked unique and non-null before it is written. Returns
     (layer, table_name, rows) per written table.
     """
+    from cadence.session import cut_lineage
     from cadence.sources.state import run_concurrently
     spark = records["tracks"].sparkSession
     models = build_models(records)
@@ -102,9 +103,10 @@ def warehouse_build(records: dict[str, DataFrame], root: str | None = None) -> D
     for level in LEVELS:
         built = {name: models[name] for name in level}
         if "all_artists_data" in built:
-            # The roster is stored first, then its key is checked on the stored rows.
-            built["all_artists_data"] = store("all_artists_data", built["all_artists_data"])
-            assert_primary_key(built["all_artists_data"], ["artist_sk"], "all_artists_data")
+            # The key is checked on rows that are settled but not yet published.
+            roster = cut_lineage(built["all_artists_data"])
+            assert_primary_key(roster, ["artist_sk"], "all_artists_data")
+            built["all_artists_data"] = store("all_artists_data", roster)
         todo = {n: (lambda n=n, d=d: store(n, d)) for n, d in built.items() if n != "all_artists_data"}
         stored = run_concurrently(todo)
         stored.update({n: d for n, d in built.items() if n == "all_artists_data"})
