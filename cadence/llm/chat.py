@@ -50,15 +50,18 @@ def canonical_turns(rows: DataFrame, key: str = "conv_id", order: str | None = N
     """(conv_id, turn, role, text) of a table in any known layout.
 
     ``order`` names the column that orders the rows of a conversation, where
-    turns are rows. Fields that no layout uses do not count. A null role or text
+    turns are rows. Fields that no layout uses do not count; where a table has
+    the fields of several layouts, the first in ``LAYOUTS`` holds. A null role or text
     is empty; a null list of messages has no turns.
     """
     used = {path for layout in LAYOUTS for path in layout}
     found = [path for path in field_paths(rows.schema) if path in used and path not in (key, order)]
     mappings = {fingerprint(layout): turns for layout, turns in LAYOUTS.items()}
-    if fingerprint(found) not in mappings:
+    whole = next((layout for layout in LAYOUTS if set(layout) <= set(found)), None)
+    mapping = mappings.get(fingerprint(found)) or whole and mappings[fingerprint(whole)]
+    if not mapping:
         raise ValueError(f"no known layout has the fields {sorted(found)}")
-    turns = F.posexplode(F.expr(mappings[fingerprint(found)])).alias("place", "said")
+    turns = F.posexplode(F.expr(mapping)).alias("place", "said")
     turn = F.col(order) if order else F.col("place")
     return (rows.select(F.col(key).alias("conv_id"), *([F.col(order)] if order else []), turns)
             .select("conv_id", turn.cast("long").alias("turn"), F.coalesce("said.role", F.lit("")).alias("role"),
@@ -89,7 +92,7 @@ def format_turns(turns: DataFrame, learn: str = "assistant") -> DataFrame:
 
 def read_turns(formatted: DataFrame) -> DataFrame:
     """Add role, text and learned (the text under the loss mask, null if it covers none), all read from ``formatted``."""
-    line, _ = F.col("formatted"), None
+    line = F.col("formatted")
     head = F.instr(line, "\n")
     role = F.substring(line, F.lit(len(START) + 1), head - len(START) - 1)
     # Written line ends come back first where their backslash is not itself escaped.

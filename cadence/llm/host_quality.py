@@ -110,4 +110,4 @@ def judge(documents: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the rules and their host's verdict keep, with their columns as they are."""
     bad = judge(documents).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).distinct()
-    return documents.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_row")), "left_anti")
+    return documents.join(bad, documents["doc_id"].eqNullSafe(bad["_id"]) & (F.xxhash64(documents["text"]) == bad["_row"]), "left_anti")

@@ -115,10 +115,12 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.
     null text has size 0. Columns of the input with one of the added names are replaced.
     """
     added = ["size", "source_size", "target", "copies"]
-    kept = documents.drop(*added, "uniform")
+    kept = documents.drop(*added)
     sized = stored(_ranked(kept, seed).select("source", "size", "uniform"), "mix-sizes")
     shares = draw_shares(sized, weights, share, most)
     rank = F.expr("uniform * (1 - inclusion) / (uniform * (1 - inclusion) + (1 - uniform) * inclusion)")
-    return (_by_source(_ranked(kept, seed), shares)
+    # The row travels as one column, so that its names cannot clash with those worked with here.
+    rows = kept.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    return (_by_source(_ranked(rows, seed), shares)
             .withColumn("rank", F.when(F.col("inclusion") > 0, rank)).withColumn("copies", F.expr(COPIES).cast("int"))
-            .select(*kept.columns, *added))
+            .select(*(F.col(f"row.`{c}`").alias(c) for c in kept.columns), *added))
