@@ -170,6 +170,13 @@ def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.genre_cooccurrence(_models(spark, base_dir)["staging_artists"])
 
 
+def genre_year_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracks, explicit share, length and popularity per genre and release year, with subtotals."""
+    from cadence.plans import reports
+    m = _models(spark, base_dir)
+    return reports.genre_year_cube(m["staging_tracks"], m["staging_albums"], _genre_pairs(m))
+
+
 # Audits --------------------------------------------------------------------
 
 def credit_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,6 +251,21 @@ def artist_first_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.artist_first_last_seen(read_records(spark, base_dir)["artists"])
 
 
+def credit_id_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artist ids credited under each name that only credits know."""
+    from cadence.plans import quality
+    m = _models(spark, base_dir)
+    names = quality.credit_only_artists(m["staging_artists"], m["staging_albums"], m["staging_tracks"])
+    return quality.credit_id_repair(names, read_records(spark, base_dir), m["staging_artists"])
+
+
+def warehouse_tests(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Build the warehouse, then count the rows that break its key and link rules."""
+    from cadence.plans import quality
+    built = warehouse_build(spark, base_dir, root).collect()
+    return quality.warehouse_tests({r.table_name: spark.table(f"{r.layer}.{r.table_name}") for r in built})
+
+
 # Versions and history -----------------------------------------------------
 
 def popularity_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,6 +287,13 @@ def track_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.track_history(history.track_versions(read_records(spark, base_dir)["tracks"]))
 
 
+def point_in_time_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Track facts of every run with the album and artist attributes known at that moment."""
+    from cadence.plans import history
+    r = read_records(spark, base_dir)
+    return history.point_in_time_facts(r["tracks"], r["albums"], r["artists"])
+
+
 # Extraction ----------------------------------------------------------------
 
 def _payloads(spark: SparkSession, base_dir: str):
@@ -385,6 +414,32 @@ def incremental_track_fact(spark: SparkSession, base_dir: str, state_root: str |
     return tables["track_fact"]
 
 
+def crawl_to_warehouse(spark: SparkSession, base_dir: str, crawled_at: str = "2025-06-09T06:00:00",
+                       state_root: str | None = None, out_root: str | None = None,
+                       raw_root: str | None = None) -> DataFrame:
+    """Extract a landed crawl, load it and take it into the stored warehouse; reports every entity held."""
+    from cadence.plans import extract, incremental
+    from cadence.schemas import ALBUM_RECORDS, ARTIST_RECORDS, TRACK_RECORDS
+    from cadence.session import scratch_path
+    from cadence.sources.json_files import read_json
+    out = (out_root or scratch_path(spark, "crawl")).rstrip("/")
+    extract.extract_catalog(_payloads(spark, base_dir), out, _crawl_stamp(crawled_at))
+    crawl = {entity: read_json(spark, f"{out}/{entity}", schema) for entity, schema in
+             (("artists", ARTIST_RECORDS), ("albums", ALBUM_RECORDS), ("tracks", TRACK_RECORDS))}
+    load.load_raw_tables(crawl, raw_root)
+    return incremental.add_crawl(read_records(spark, base_dir), crawl,
+                                 state_root or scratch_path(spark, "warehouse-runs"))
+
+
+def warehouse_full_refresh(spark: SparkSession, base_dir: str, withdrawn: str | None = None,
+                           state_root: str | None = None) -> DataFrame:
+    """Rebuild the stored warehouse without withdrawn runs (stamps, comma-separated; default: the latest)."""
+    from cadence.plans import incremental
+    from cadence.session import scratch_path
+    return incremental.rebuild_without(read_records(spark, base_dir), state_root or scratch_path(spark, "warehouse-runs"),
+                                       withdrawn.split(",") if withdrawn else None)
+
+
 # Streams --------------------------------------------------------------------
 
 def _stream_args(spark: SparkSession, base_dir: str, table: str, out_root: str | None, label: str):

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.operators.relational import splittable_join
 from cadence.session import cut_lineage
 
 
@@ -24,7 +25,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
     m = e.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-    out = e.join(m, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    out = splittable_join(e, m, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _both_ways(out.where(F.col("a") != F.col("b")))
 
 
@@ -32,7 +33,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     low = e.where(F.col("b") < F.col("a"))
     m = low.groupBy("a").agg(F.min("b").alias("m"))
-    joined = low.join(m, "a")
+    joined = splittable_join(low, m, "a")
     out = (joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
            .unionByName(joined.select("a", F.col("m").alias("b")).distinct()))
     return _both_ways(out.where(F.col("a") != F.col("b")))

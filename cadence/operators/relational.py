@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,6 +62,37 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
                       ["_jk", "_jnull"], "left").drop("_jk", "_jnull")
 
 
+def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Equi-join on ``key`` whose hot keys adaptive execution can split.
+
+    It splits a partition only when both sides are shuffled for the join itself.
+    A side that a group or window already partitioned by the key would be
+    joined as it lies; the key's hash as a second join column prevents that.
+    """
+    hashed = F.xxhash64(key)
+    return (left.withColumn("_hash", hashed).join(right.withColumn("_hash", hashed), [key, "_hash"], how)
+            .drop("_hash"))
+
+
+def as_of_join(left: DataFrame, versions: DataFrame, key: str, stamp: str, spread_by: Column) -> DataFrame:
+    """Left join to the key's latest version at or before the row's ``stamp``.
+
+    ``versions`` holds one row per key and stamp, under the same two names as
+    in ``left``. Rows without a version so far get nulls, and so do rows with a
+    null key, which are spread over the partitions by ``spread_by``. Hot keys
+    can be split, as in :func:`splittable_join`.
+    """
+    until = F.lead(stamp).over(Window.partitionBy(key).orderBy(stamp))
+    right = (versions.where(F.col(key).isNotNull()).withColumn("_until", until)
+             .withColumnsRenamed({key: "_key", stamp: "_from"}).withColumn("_hash", F.xxhash64("_key")))
+    rows = (left.withColumn("_row_key", F.coalesce(key, spread_by.cast("string")))
+            .withColumn("_row_hash", F.xxhash64("_row_key")))
+    found = ((F.col("_row_key") == F.col("_key")) & (F.col("_row_hash") == F.col("_hash"))
+             & F.col(key).isNotNull() & (F.col(stamp) >= F.col("_from"))
+             & (F.col("_until").isNull() | (F.col(stamp) < F.col("_until"))))
+    return rows.join(right, found, "left").drop("_key", "_hash", "_from", "_until", "_row_key", "_row_hash")
+
+
 def anti_join(df: DataFrame, other: DataFrame, on: Sequence[str] | str) -> DataFrame:
     """Rows of ``df`` with no match in ``other``."""
     return df.join(other, on, "left_anti")

@@ -161,11 +161,11 @@ def extract_catalog(payloads: dict[str, DataFrame], out_root: str,
 
 
 # Reference SQL (DuckDB) over the payload tables, with the default run stamp.
-def _extract_sql():
-    s = RunStamp()
+def extract_sql_ctes(s: RunStamp = RunStamp()) -> str:
+    """CTEs of one crawl's records: x_artists, x_albums, x_tracks and what they build on."""
     meta = (f"'{s.extraction_datetime}' AS extraction_datetime, '{s.source}' AS source, "
             f"'{s.extractor}' AS extractor, '{s.data_version}' AS data_version, '{s.timezone}' AS timezone")
-    ctes = f"""
+    return f"""
 hits AS (
   SELECT term_rank, CAST(pos AS INTEGER) AS position, artists.items[pos].id AS artist_id,
          artists.items[pos].popularity AS popularity
@@ -204,6 +204,10 @@ x_tracks AS (
          t.explicit, t.popularity, {meta}
   FROM (SELECT id, name, unnest(tracks).id AS track_id FROM x_albums) a
   JOIN track_payloads t ON t.id = a.track_id)"""
+
+
+def _extract_sql():
+    ctes = extract_sql_ctes()
     missing = f"""WITH {ctes}
 SELECT DISTINCT * FROM (
   SELECT 'artist' AS level, artist_id AS id FROM candidates

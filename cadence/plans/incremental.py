@@ -10,6 +10,8 @@ high-water mark enter.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from cadence.plans import staging as stg
 from cadence.plans.bridges import bridge_album_artists, bridge_tracks_artists
 from cadence.plans.dims import dim_albums, dim_artists, dim_date, dim_genre, dim_track
 from cadence.plans.facts import refresh_track_fact, track_fact
-from cadence.plans.history import track_history
+from cadence.plans.history import track_history, track_versions
 from cadence.plans.load import flatten_albums, flatten_artists, flatten_tracks
 from cadence.plans.roster import all_artists_data
 from cadence.sources.state import RunState
@@ -121,12 +123,13 @@ WAREHOUSE_TABLES = [
 
 
 def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | None,
-                  put_all=None, align=None) -> dict[str, DataFrame]:
+                  put_all=None, align=None, versions: DataFrame | None = None) -> dict[str, DataFrame]:
     """One run's next warehouse state from the run's records and the previous state.
 
     ``put_all(tables)`` stores a level of independent tables and returns them
     read back; levels are stored in dependency order so each later table
-    scans stored files instead of recomputing its inputs.
+    scans stored files instead of recomputing its inputs. ``versions`` are the
+    track versions for the history, by default the run's own.
     """
     p = prev or {}
     put_all = put_all or (lambda tables: tables)
@@ -156,8 +159,9 @@ def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | No
         "dim_track": dim_track(fresh_tr, existing=p.get("dim_track")),
         "dim_genre": dim_genre(fresh_ar, existing=p.get("dim_genre")),
         "dim_date": dim_date(s_al, existing=p.get("dim_date")),
-        "track_history": track_history(fresh_tr.withColumn("_stamp", parse_stamp(STAMP)),
-                                       history=p.get("track_history")),
+        "track_history": track_history(
+            fresh_tr.withColumn("_stamp", parse_stamp(STAMP)) if versions is None else versions,
+            history=p.get("track_history")),
     }))
     out.update(put_all({"dim_artists": dim_artists(out["all_artists_data"], existing=p.get("dim_artists"))}))
     refreshed = track_fact(fresh_tr, out["dim_albums"], out["dim_artists"], out["dim_genre"])
@@ -189,21 +193,117 @@ def incremental_warehouse(records: dict[str, DataFrame], state_root: str,
     return current or warehouse_run({k: v.limit(0) for k, v in records.items()}, None)
 
 
+STAGED = {"artists": "staging_artists", "albums": "staging_albums", "tracks": "staging_tracks"}
+
+
+def add_crawl(records: dict[str, DataFrame], crawl: dict[str, DataFrame], state_root: str) -> DataFrame:
+    """Take a crawl's records into the warehouse as its latest run; report every entity held.
+
+    Runs of ``records`` that the state lacks are applied first. An entity's
+    crawled records enter only if they are newer than all it holds, so taking
+    the same crawl again changes nothing. ``change`` compares with the state
+    before the crawl: 'new', 'updated' or 'kept'.
+    """
+    spark = records["tracks"].sparkSession
+    before = incremental_warehouse(records, state_root)
+    state = RunState(spark, state_root, WAREHOUSE_BUCKETS)
+    last = state.last()
+    after = before
+    crawled = run_stamps(*crawl.values())
+    if crawled:
+        stamp = crawled[-1][0]
+        writer = state.begin(last.run_id + 1 if last else 1)
+        after = warehouse_run(crawl, before if last else None, writer.put_all, state.align)
+        writer.commit(max(stamp, last.stamp) if last else stamp)
+    reports = []
+    for entity, table in STAGED.items():
+        old = before[table].select("id", parse_stamp(STAMP).alias("_old"))
+        change = (F.when(F.col("_old").isNull(), "new").when(parse_stamp(STAMP) > F.col("_old"), "updated")
+                  .otherwise("kept"))
+        reports.append(after[table].select("id", "name", "popularity", STAMP).join(old, "id", "left").select(
+            F.lit(entity).alias("entity"), "id", "name", "popularity", STAMP, change.alias("change")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def rebuild_without(records: dict[str, DataFrame], state_root: str, withdrawn: list[str] | None = None) -> DataFrame:
+    """Rebuild the stored warehouse without some runs; report the entities whose latest record they held.
+
+    ``withdrawn`` lists the stamps of the runs (default: the latest one). All
+    other records are built in one go, with keys from 1, and replace the old
+    state once everything is stored. Later runs start after the latest stamp
+    seen here, so the withdrawn runs do not come back; their corrected records
+    need a stamp of their own.
+    """
+    spark = records["tracks"].sparkSession
+    stamps = [stamp for stamp, _ in run_stamps(*records.values())]
+    bad = [F.lit(str(s)).cast("timestamp_ntz") for s in (withdrawn or stamps[-1:])]
+    at = parse_stamp(STAMP)
+    is_bad = F.coalesce(at.isin(bad), F.lit(False)) if bad else F.lit(False)
+    left = {entity: df.where(~is_bad) for entity, df in records.items()}
+    state = RunState(spark, state_root, WAREHOUSE_BUCKETS, input_rows=left["tracks"].count(), refresh=True)
+    writer = state.begin(1)
+    built = warehouse_run(left, None, writer.put_all, state.align, versions=track_versions(left["tracks"]))
+    if stamps:
+        writer.commit(stamps[-1])
+        state.publish()
+    reports = []
+    for entity, table in STAGED.items():
+        latest = (records[entity].groupBy("id")
+                  .agg(F.max(at).alias("withdrawn_stamp"), F.max(F.when(~is_bad, at)).alias("restored_stamp"))
+                  .where(F.col("restored_stamp").isNull() | (F.col("restored_stamp") < F.col("withdrawn_stamp"))))
+        reports.append(latest.join(built[table].select("id", "popularity"), "id", "left").select(
+            F.lit(entity).alias("entity"), "id", "withdrawn_stamp", "restored_stamp", "popularity"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Reference SQL (DuckDB): the state equals staging over all records, and the
 # genre dimension holds the pairs of every artist version (per id and stamp).
+def _crawl_sql():
+    from cadence.plans.extract import RunStamp, extract_sql_ctes
+    from cadence.plans.staging import with_staging_sql
+    crawl = extract_sql_ctes(RunStamp(extraction_datetime="2025-06-09T06:00:00"))
+    entered = ", ".join(f"""
+entered_{e}s AS (
+  SELECT * FROM x_{e}s WHERE CAST(extraction_datetime AS TIMESTAMP) >
+    (SELECT coalesce(max(CAST(extraction_datetime AS TIMESTAMP)), '-infinity') FROM main.{e}_records)),
+{e}_records AS (
+  SELECT * FROM main.{e}_records UNION ALL BY NAME SELECT * FROM entered_{e}s)""" for e in ("artist", "album", "track"))
+    rows = " UNION ALL ".join(f"""
+SELECT '{e}s' AS entity, id, name, popularity, extraction_datetime,
+       CASE WHEN id NOT IN (SELECT id FROM entered_{e}s) THEN 'kept'
+            WHEN id IN (SELECT id FROM main.{e}_records) THEN 'updated' ELSE 'new' END AS change
+FROM staging_{e}s""" for e in ("artist", "album", "track"))
+    return with_staging_sql(rows).replace("WITH ", f"WITH {crawl}, {entered}, ", 1)
+
+
+def _refresh_sql():
+    from cadence.plans.staging import with_staging_sql
+    tables = ("artist", "album", "track")
+    stamps = " UNION ALL ".join(f"SELECT CAST(extraction_datetime AS TIMESTAMP) AS s FROM main.{e}_records" for e in tables)
+    left = ", ".join(f"""
+{e}_records AS (
+  SELECT * FROM main.{e}_records WHERE CAST(extraction_datetime AS TIMESTAMP) <> (SELECT s FROM withdrawn))"""
+                     for e in tables)
+    rows = " UNION ALL ".join(f"""
+SELECT DISTINCT '{e}s' AS entity, r.id, w.s AS withdrawn_stamp,
+       CAST(k.extraction_datetime AS TIMESTAMP) AS restored_stamp, k.popularity
+FROM main.{e}_records r JOIN withdrawn w ON CAST(r.extraction_datetime AS TIMESTAMP) = w.s
+LEFT JOIN staging_{e}s k ON k.id = r.id""" for e in tables)
+    return with_staging_sql(rows).replace("WITH ", f"WITH withdrawn AS (SELECT max(s) AS s FROM ({stamps})), {left}, ", 1)
+
+
 def _incremental_sql():
     from cadence.plans.dims import GENRE_PAIRS_SQL_CTE
-    from cadence.plans.staging import _ARTIST_COLS, _latest_sql, _split, _stamp_parts, with_staging_sql
-    versions = _latest_sql("artist_versions", f"""id, name, {_split('genres')} AS genres_array,
-        CAST(popularity AS INTEGER) AS popularity, extraction_datetime, {_stamp_parts('_t')},
-        source, data_version, timezone""", "raw_artists", _ARTIST_COLS, per_stamp=True)
+    from cadence.plans.staging import with_staging_sql
     pairs = GENRE_PAIRS_SQL_CTE.replace("genre_pairs AS", "version_pairs AS").replace(
         "FROM staging_artists", "FROM artist_versions")
     return {
         "staging_tracks_incremental": with_staging_sql(
             "SELECT id, popularity, extraction_datetime FROM staging_tracks"),
         "incremental_warehouse_run": with_staging_sql(
-            "SELECT * FROM version_pairs", f"{versions}, {pairs}"),
+            "SELECT * FROM version_pairs", pairs),
+        "crawl_to_warehouse": _crawl_sql(),
+        "warehouse_full_refresh": _refresh_sql(),
     }
 
 

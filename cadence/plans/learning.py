@@ -16,6 +16,8 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.operators.relational import splittable_join
+
 HELD_OUT_PERCENT = 20
 
 
@@ -61,11 +63,15 @@ def with_credit_rate(data: DataFrame, smoothing: float = 10.0, folds: int = 5) -
     credits = data.select("track_id", fold.alias("fold"), "held_out", "label", F.explode("credits").alias("artist"))
     by_fold = (credits.where(~F.col("held_out")).groupBy("artist", "fold")
                .agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")))
-    overall = by_fold.groupBy("artist").agg(F.sum("pos").alias("all_pos"), F.sum("n").alias("all_n"))
-    rate = ((F.col("all_pos") - F.coalesce("pos", F.lit(0.0)) + smoothing * prior)
-            / (F.col("all_n") - F.coalesce("n", F.lit(0)) + smoothing))
-    per_track = (credits.select("track_id", "artist", "fold").join(overall, "artist")
-                 .join(by_fold, ["artist", "fold"], "left").groupBy("track_id").agg(F.avg(rate).alias("credit_rate")))
+    # One row per artist, with its few folds in a map, so that a credit needs a single lookup.
+    counts = by_fold.groupBy("artist").agg(
+        F.sum("pos").alias("all_pos"), F.sum("n").alias("all_n"),
+        F.map_from_entries(F.collect_list(F.struct("fold", F.struct("pos", "n")))).alias("by_fold"))
+    own = F.try_element_at("by_fold", F.col("fold"))
+    rate = ((F.col("all_pos") - F.coalesce(own["pos"], F.lit(0.0)) + smoothing * prior)
+            / (F.col("all_n") - F.coalesce(own["n"], F.lit(0)) + smoothing))
+    per_track = (splittable_join(credits.select("track_id", "artist", "fold"), counts, "artist")
+                 .groupBy("track_id").agg(F.avg(rate).alias("credit_rate")))
     return (data.join(per_track, "track_id", "left")
             .withColumn("credit_rate", F.coalesce(F.col("credit_rate"), prior)))
 

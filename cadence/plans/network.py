@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.dedup import first_n_per_group
 from cadence.operators.graph import connected_components
+from cadence.operators.relational import splittable_join
 from cadence.plans.reports import collaboration_pairs
 
 
@@ -47,7 +48,7 @@ def genre_suggestions(staging_tracks: DataFrame, genre_pairs: DataFrame, top_n:
     prior = genre_pairs.groupBy("genre").agg((F.count(F.lit(1)) / n_pairs).alias("prior"))
     # The few most common genres (top_n strings) join every target as candidates.
     common = [r.genre for r in prior.orderBy(F.desc("prior"), F.asc("genre")).limit(top_n).collect()]
-    votes = (links.join(held, "neighbour").groupBy("artist_id", "genre")
+    votes = (splittable_join(links, held, "neighbour").groupBy("artist_id", "genre")
              .agg(F.sum("shared_tracks").alias("shared_tracks"),
                   F.countDistinct("neighbour").alias("neighbours")))
     fallback = (targets.select("artist_id", F.explode(F.array(*[F.lit(g) for g in common])).alias("genre"))
@@ -57,7 +58,7 @@ def genre_suggestions(staging_tracks: DataFrame, genre_pairs: DataFrame, top_n:
                                                     F.lit(0).cast("bigint").alias("neighbours")))
                   .groupBy("artist_id", "genre")
                   .agg(F.sum("shared_tracks").alias("shared_tracks"), F.max("neighbours").alias("neighbours")))
-    total = (links.join(held.select("neighbour").distinct(), "neighbour", "left_semi")
+    total = (splittable_join(links, held.select("neighbour").distinct(), "neighbour", "left_semi")
              .groupBy("artist_id").agg(F.sum("shared_tracks").alias("_total")))
     w = F.lit(prior_weight)
     scored = (candidates.join(prior, "genre").join(total, "artist_id", "left")

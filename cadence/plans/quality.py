@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.dates import normalize_partial_date, parse_date_strict
 from cadence.functions.timestamps import parse_stamp
 from cadence.operators.merge import FLOOR_STAMP
-from cadence.operators.relational import anti_join, union_distinct, zip_by_position
+from cadence.operators.relational import anti_join, splittable_join, union_distinct, zip_by_position
 from cadence.plans.roster import credit_names
 
 RECORD_TABLES = ["artist_records", "album_records", "track_records"]
@@ -31,6 +33,72 @@ def credit_only_artists(staging_artists: DataFrame, staging_albums: DataFrame,
     return anti_join(counts, staged, "name")
 
 
+def credit_id_repair(names: DataFrame, records: dict[str, DataFrame], staging_artists: DataFrame) -> DataFrame:
+    """The artist ids credited under each of ``names`` (column ``name``), so that a roster can keep them.
+
+    Ids come from the nested credits of all track and album records, which the
+    text round trip has not cut yet. A name that nobody is credited under, such
+    as a piece of a longer name, keeps one row without an id.
+    """
+    def credited(entity, column):
+        return records[entity].select(F.lit(entity).alias("entity"), "id", F.explode(column).alias("credit"))
+
+    credits = (credited("tracks", "artist").unionByName(credited("albums", "artists"))
+               .select("entity", "id", F.trim("credit.name").alias("name"), F.col("credit.id").alias("artist_id"))
+               .where(F.col("name").isNotNull() & F.col("artist_id").isNotNull()).distinct())
+
+    def count(entity):
+        return F.count(F.when(F.col("entity") == entity, 1)).alias(entity)
+
+    names = names.select("name")
+    ids = splittable_join(credits, names, "name").groupBy("name", "artist_id").agg(count("tracks"), count("albums"))
+    candidates = ids.groupBy("name").agg(F.count(F.lit(1)).alias("candidates"))
+    staged = staging_artists.select(F.col("id").alias("artist_id"), F.lit(True).alias("staged"))
+    found = ids.join(candidates, "name").join(staged, "artist_id", "left")
+    return (names.join(found, "name", "left").fillna(0, ["tracks", "albums", "candidates"])
+            .select("name", "artist_id", "tracks", "albums", "candidates",
+                    F.coalesce("staged", F.lit(False)).alias("staged")))
+
+
+WAREHOUSE_KEYS = [("all_artists_data", "artist_sk"), ("dim_albums", "album_id"), ("dim_artists", "artist_id"),
+                  ("dim_track", "track_id"), ("dim_date", "date_id")]
+
+# (table, column) and the table and column that must hold its values. The
+# track bridge's artist_name column holds ids.
+WAREHOUSE_LINKS = [(("track_fact", "album_id"), ("dim_albums", "album_id")),
+                   (("track_fact", "artist_id"), ("dim_artists", "artist_id")),
+                   (("bridge_album_artists", "artist_name"), ("all_artists_data", "name")),
+                   (("bridge_tracks_artists", "artist_name"), ("dim_artists", "artist_id")),
+                   (("dim_genre", "artist_id"), ("dim_artists", "artist_id"))]
+
+
+def warehouse_tests(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that break each rule on the warehouse's keys and links, 0 where all is well.
+
+    Equal values are counted before anything is joined, so a value on a large
+    share of all rows is one row there.
+    """
+    def counted(table, column):
+        return tables[table].groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
+
+    def results(values, table, column, rules):
+        failing = values.agg(*[rows_where(broken).alias(rule) for rule, broken in rules.items()])
+        return failing.unpivot([], list(rules), "rule", "failing_rows").select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "rule", "failing_rows")
+
+    known = F.col("value").isNotNull()
+    tests = [results(counted(table, column), table, column,
+                     {"not null": ~known, "unique": known & (F.col("rows") > 1)})
+             for table, column in WAREHOUSE_KEYS]
+    for (table, column), (target, key) in WAREHOUSE_LINKS:
+        lost = anti_join(counted(table, column), tables[target].select(F.col(key).alias("value")), "value")
+        tests.append(results(lost, table, column, {"relationship": known}))
+    return reduce(DataFrame.unionByName, tests)
+
+
 def homonym_artists(staging_artists: DataFrame, staging_albums: DataFrame,
                     staging_tracks: DataFrame) -> DataFrame:
     """Trimmed names standing for two or more distinct ids, and how many are staged."""
@@ -149,7 +217,12 @@ credit_pairs AS (
                unnest(range(1, len(artists_array) + 1)) FROM staging_tracks)),
 credit_names AS (
   SELECT trim(unnest(artists_array)) AS name FROM staging_albums
-  UNION ALL SELECT trim(unnest(artists_array)) FROM staging_tracks)"""
+  UNION ALL SELECT trim(unnest(artists_array)) FROM staging_tracks),
+nested_credits AS (
+  SELECT trim(c.name) AS name, c.id AS artist_id, track, album
+  FROM (SELECT unnest(artist) AS c, id AS track, NULL AS album FROM track_records
+        UNION ALL SELECT unnest(artists), NULL, id FROM album_records)
+  WHERE c.id IS NOT NULL AND c.name IS NOT NULL)"""
 
 
 def _key_check_sql(table: str) -> str:
@@ -161,11 +234,12 @@ HAVING id IS NULL OR count(*) > 1"""
 
 
 def _quality_sql():
-    from cadence.plans.dims import DIM_DATE_SQL
+    from cadence.plans.dims import DIM_DATE_SQL, GENRE_PAIRS_SQL_CTE
+    from cadence.plans.facts import FACT_SQL_CTES
     from cadence.plans.staging import with_staging_sql
 
     def q(select):
-        return with_staging_sql(select, QUALITY_SQL_CTES)
+        return with_staging_sql(select, f"{QUALITY_SQL_CTES}, {GENRE_PAIRS_SQL_CTE}, {FACT_SQL_CTES}")
 
     calendar = DIM_DATE_SQL.replace("ORDER BY date", "")
     return {
@@ -174,6 +248,34 @@ def _quality_sql():
 SELECT name, count(*) AS credits FROM credit_names c
 WHERE NOT EXISTS (SELECT 1 FROM staging_artists s WHERE trim(s.name) = c.name)
 GROUP BY name"""),
+        "credit_id_repair": q("""
+SELECT o.name, c.artist_id, count(DISTINCT c.track) AS tracks, count(DISTINCT c.album) AS albums,
+       (SELECT count(DISTINCT artist_id) FROM nested_credits d WHERE d.name = o.name) AS candidates,
+       coalesce(c.artist_id IN (SELECT id FROM staging_artists), false) AS staged
+FROM (SELECT DISTINCT name FROM credit_names n
+      WHERE NOT EXISTS (SELECT 1 FROM staging_artists s WHERE trim(s.name) = n.name)) o
+LEFT JOIN nested_credits c ON c.name = o.name GROUP BY o.name, c.artist_id"""),
+        "warehouse_tests": q("""
+SELECT * FROM (VALUES ('all_artists_data', 'artist_sk'), ('dim_albums', 'album_id'), ('dim_artists', 'artist_id'),
+                      ('dim_track', 'track_id'), ('dim_date', 'date_id')) k(table_name, column_name)
+CROSS JOIN (VALUES ('not null', 0), ('unique', 0)) r(rule, failing_rows)
+UNION ALL
+SELECT table_name, column_name, 'relationship', count(*) FILTER (WHERE lost) FROM (
+  SELECT 'track_fact' AS table_name, 'album_id' AS column_name,
+         album_id IS NOT NULL AND album_id NOT IN (SELECT id FROM staging_albums) AS lost FROM track_fact
+  UNION ALL
+  SELECT 'track_fact', 'artist_id',
+         artist_id IS NOT NULL AND artist_id NOT IN (SELECT id FROM staging_artists) FROM track_fact
+  UNION ALL
+  SELECT 'bridge_album_artists', 'artist_name', name IS NOT NULL AND name <> trim(name)
+         AND name NOT IN (SELECT trim(name) FROM staging_artists)
+  FROM (SELECT unnest(artists_array) AS name FROM staging_albums)
+  UNION ALL
+  SELECT 'bridge_tracks_artists', 'artist_name', id NOT IN (SELECT id FROM staging_artists)
+  FROM (SELECT unnest(artists_ids_array) AS id FROM staging_tracks)
+  UNION ALL
+  SELECT 'dim_genre', 'artist_id', false FROM genre_pairs)
+GROUP BY table_name, column_name"""),
         "homonym_artists": q("""
 SELECT name, count(DISTINCT artist_id) AS ids,
        count(DISTINCT artist_id) FILTER (WHERE artist_id IN (SELECT id FROM staging_artists)) AS staged_ids

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.arrays import unordered_pairs
+from cadence.functions.dates import normalize_partial_date, parse_date_strict
 from cadence.functions.text import split_pieces
 from cadence.operators.dedup import first_n_per_group
+from cadence.operators.relational import lookup_join, splittable_join
 
 
 def track_credits(staging_tracks: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def artist_track_counts(staging_tracks: DataFrame) -> DataFrame:
 def genre_tracks(staging_tracks: DataFrame, genre_pairs: DataFrame) -> DataFrame:
     """Distinct (genre, track) memberships: a track is in a genre when any credit holds it."""
     credits = track_credits(staging_tracks).select("track_id", "artist_id", "explicit", "duration_ms")
-    return (credits.join(genre_pairs.select("artist_id", "genre"), "artist_id")
+    return (splittable_join(credits, genre_pairs.select("artist_id", "genre"), "artist_id")
             .select("genre", "track_id", "explicit", "duration_ms").distinct())
 
 
@@ -89,6 +91,37 @@ def genre_cooccurrence(staging_artists: DataFrame) -> DataFrame:
     return pairs.select("p.*").groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("artists"))
 
 
+def genre_year_cube(staging_tracks: DataFrame, staging_albums: DataFrame, genre_pairs: DataFrame) -> DataFrame:
+    """Tracks, explicit share, mean length and popularity per genre and release year, with subtotals.
+
+    ``level`` tells the grain: 'genre_year', 'genre', 'year' or 'all'. A track
+    counts once per row; one without genres belongs to the null genre, one
+    without a known album to the null year. Each track sends one row to each of
+    its cells, which partial aggregation folds before the only shuffle by cell.
+    """
+    years = staging_albums.select(F.col("id").alias("album_id"), F.year(parse_date_strict(
+        normalize_partial_date("release_date"))).alias("release_year"))
+    measures = ["explicit", "duration_ms", "popularity"]
+    tracks = lookup_join(staging_tracks.select("id", "album_id", "artists_ids_array", *measures), years,
+                         "album_id", spread_by=F.col("id"))
+    credits = tracks.select("id", F.explode(F.array_distinct("artists_ids_array")).alias("artist_id"))
+    held = (splittable_join(credits, genre_pairs.select("artist_id", "genre"), "artist_id")
+            .groupBy("id").agg(F.collect_set("genre").alias("genres")))
+
+    def cell(level, genre=None, year=None):
+        return F.struct(F.lit(level).alias("level"), F.lit(genre).cast("string").alias("genre"),
+                        F.lit(year).cast("int").alias("release_year"))
+
+    year = F.col("release_year")
+    by_genre = F.transform(F.coalesce("genres", F.array(F.lit(None).cast("string"))),
+                           lambda g: F.array(cell("genre_year", g, year), cell("genre", g)))
+    cells = F.concat(F.array(cell("all"), cell("year", None, year)), F.flatten(by_genre))
+    return (tracks.join(held, "id", "left").select(F.explode(cells).alias("cell"), *measures)
+            .groupBy("cell.level", "cell.genre", "cell.release_year")
+            .agg(F.count(F.lit(1)).alias("tracks"), F.avg(F.col("explicit").cast("int")).alias("explicit_share"),
+                 F.avg("duration_ms").alias("avg_duration_ms"), F.avg("popularity").alias("avg_popularity")))
+
+
 # Reference SQL (DuckDB) over the record tables.
 REPORT_SQL_CTES = """
 track_credits AS (
@@ -140,6 +173,19 @@ GROUP BY 1, 2"""),
 SELECT a.genre AS genre_a, b.genre AS genre_b, count(DISTINCT a.artist_id) AS artists
 FROM genre_pairs a JOIN genre_pairs b ON a.artist_id = b.artist_id AND a.genre < b.genre
 GROUP BY 1, 2"""),
+        "genre_year_cube": q(f"""
+SELECT CASE WHEN by_genre AND by_year THEN 'genre_year' WHEN by_genre THEN 'genre'
+            WHEN by_year THEN 'year' ELSE 'all' END AS level,
+       genre, release_year, count(*) AS tracks, avg(CAST(explicit AS INTEGER)) AS explicit_share,
+       avg(duration_ms) AS avg_duration_ms, avg(popularity) AS avg_popularity
+FROM (SELECT DISTINCT f.by_genre, f.by_year, t.id, t.explicit, t.duration_ms, t.popularity,
+             CASE WHEN f.by_genre THEN g.genre END AS genre,
+             CASE WHEN f.by_year THEN CAST(left(a.release_date, 4) AS INTEGER) END AS release_year
+      FROM staging_tracks t
+      LEFT JOIN staging_albums a ON a.id = t.album_id
+      LEFT JOIN genre_tracks g ON g.track_id = t.id
+      CROSS JOIN (VALUES (true, true), (true, false), (false, true), (false, false)) f(by_genre, by_year))
+GROUP BY by_genre, by_year, genre, release_year"""),
     }
 
 

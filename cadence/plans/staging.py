@@ -126,16 +126,21 @@ _TYPED_TRACKS_SQL = f"""id, name, {_split('artist_names')} AS artists_array,
         CAST(duration_ms AS INTEGER) AS duration_ms, explicit, CAST(popularity AS INTEGER) AS popularity,
         extraction_datetime, {_stamp_parts('_t')}, source, timezone"""
 
-STAGING_SQL_CTES = ",".join([
-    _latest_sql("staging_artists", f"""id, name, {_split('genres')} AS genres_array,
+_TYPED_ARTISTS_SQL = f"""id, name, {_split('genres')} AS genres_array,
         CAST(popularity AS INTEGER) AS popularity, extraction_datetime, {_stamp_parts('_t')},
-        source, data_version, timezone""",
-                "raw_artists", _ARTIST_COLS),
-    _latest_sql("staging_albums", f"""id, name, release_date, CAST(total_tracks AS INTEGER) AS total_tracks,
+        source, data_version, timezone"""
+
+_TYPED_ALBUMS_SQL = f"""id, name, release_date, CAST(total_tracks AS INTEGER) AS total_tracks,
         CAST(popularity AS INTEGER) AS popularity, {_split('artist_names')} AS artists_array,
         {_split('artist_ids')} AS artists_ids_array, {_split('track_names')} AS tracks_array,
         {_split('track_ids')} AS tracks_ids_array, extraction_datetime, {_stamp_parts('_t')},
-        source, extractor, data_version, timezone""", "raw_albums", _ALBUM_COLS),
+        source, extractor, data_version, timezone"""
+
+STAGING_SQL_CTES = ",".join([
+    _latest_sql("staging_artists", _TYPED_ARTISTS_SQL, "raw_artists", _ARTIST_COLS),
+    _latest_sql("staging_albums", _TYPED_ALBUMS_SQL, "raw_albums", _ALBUM_COLS),
+    _latest_sql("artist_versions", _TYPED_ARTISTS_SQL, "raw_artists", _ARTIST_COLS, per_stamp=True),
+    _latest_sql("album_versions", _TYPED_ALBUMS_SQL, "raw_albums", _ALBUM_COLS, per_stamp=True),
     _latest_sql("staging_tracks", _TYPED_TRACKS_SQL, "raw_tracks", _TRACK_COLS),
     _latest_sql("track_versions", _TYPED_TRACKS_SQL, "raw_tracks", _TRACK_COLS, per_stamp=True),
 ])

@@ -5,9 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cadence import jobs
 from cadence.functions.timestamps import parse_stamp
 from cadence.plans import incremental
 from cadence.plans.incremental import warehouse_run
+from cadence.plans.warehouse import build_models
 from cadence.sources.state import RunState
 from cadence.sources.tables import read_records
 from tests import fixtures
@@ -101,3 +103,33 @@ def test_three_batches_of_fixture(spark):
     replay = warehouse_run(b3, s3)
     for name in ("staging_tracks", "dim_track", "track_fact", "track_history", "dim_genre"):
         assert _rows(replay[name]) == _rows(s3[name]), name
+
+
+def _staged(df):
+    return sorted(tuple(r) for r in df.drop("change").collect())
+
+
+def test_crawl_enters_once_and_refresh_forgets_a_run(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    roots = {"state_root": os.path.join(scratch, "w"), "raw_root": os.path.join(scratch, "raw")}
+    first = jobs.crawl_to_warehouse(spark, base, **roots)
+    assert_matches(first, duck(base), incremental.INCREMENTAL_SQL["crawl_to_warehouse"])
+    again = jobs.crawl_to_warehouse(spark, base, **roots)
+    assert _staged(again) == _staged(first)
+    assert [r.change for r in again.select("change").distinct().collect()] == ["kept"]
+    later = jobs.crawl_to_warehouse(spark, base, crawled_at="2025-07-01T06:00:00", **roots)
+    assert {r.change for r in later.select("change").distinct().collect()} == {"kept", "updated"}
+
+    undone = jobs.warehouse_full_refresh(spark, base, state_root=roots["state_root"])
+    assert_matches(undone, duck(base), incremental.INCREMENTAL_SQL["warehouse_full_refresh"])
+    records = read_records(spark, base)
+    held = incremental.incremental_warehouse(records, roots["state_root"])
+    last = incremental.run_stamps(*records.values())[-1][0]
+    expected = build_models({k: v.where(parse_stamp("extraction_datetime") < F.lit(str(last)).cast("timestamp_ntz"))
+                             for k, v in records.items()})
+    for name in ("staging_artists", "staging_albums", "staging_tracks", "dim_genre", "dim_date", "track_fact",
+                 "bridge_album_artists"):
+        assert sorted(map(repr, held[name].collect())) == sorted(map(repr, expected[name].collect())), name
+    for name, key in (("dim_track", "track_sk"), ("all_artists_data", "artist_sk"), ("dim_albums", "album_sk")):
+        keys = sorted(r[0] for r in held[name].select(key).collect())
+        assert keys == list(range(1, len(keys) + 1)) and len(keys) == expected[name].count(), name

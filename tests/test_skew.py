@@ -5,8 +5,10 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence import jobs
+from cadence.operators.relational import as_of_join, splittable_join
 from cadence.plans import facts, reports
 from cadence.schemas import ALBUM_RECORDS, ARTIST_RECORDS, TRACK_RECORDS
 from tests.oracle import assert_matches, duck
@@ -57,7 +59,9 @@ def forced_skew(spark):
             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024"}
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+            # A partition is split between the tasks that wrote it, so small data must keep several.
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     old = {k: spark.conf.get(k, None) for k in conf}
     for k, v in conf.items():
         spark.conf.set(k, v)
@@ -77,3 +81,36 @@ def forced_skew(spark):
 ])
 def test_hot_artist_results_exact(spark, hot_dir, forced_skew, name, sql):
     assert_matches(getattr(jobs, name)(spark, hot_dir), duck(hot_dir), sql)
+
+
+def _splits(df):
+    df.collect()
+    return "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["genre_track_stats", "explicit_share_by_genre", "genre_year_cube"])
+def test_hot_artist_is_split(spark, hot_dir, forced_skew, name):
+    assert _splits(getattr(jobs, name)(spark, hot_dir))
+
+
+@pytest.fixture()
+def hot_rows(spark):
+    """A key on half of 20,000 rows, and a table already grouped by it."""
+    rows = spark.range(20000).select(F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"),
+                                     F.col("id").alias("at"), F.concat(F.lit("r"), "id").alias("row"))
+    return rows, rows.groupBy("k").agg(F.min("at").alias("first"))
+
+
+def test_grouped_side_does_not_prevent_splitting(forced_skew, hot_rows):
+    rows, grouped = hot_rows
+    joined = splittable_join(rows, grouped, "k")
+    assert _splits(joined) and joined.count() == 20000
+
+
+def test_as_of_join_splits_hot_keys(forced_skew, hot_rows):
+    rows, _ = hot_rows
+    versions = rows.where("at % 5000 = 0").select("k", "at", F.col("at").alias("seen"))
+    joined = as_of_join(rows, versions, "k", "at", spread_by=F.col("row"))
+    assert _splits(joined)
+    assert joined.where("k = 'hot' AND seen = floor(at / 5000) * 5000").count() == 10000
+    assert joined.where("k <> 'hot' AND seen IS NULL").count() == 10000
