@@ -488,7 +488,8 @@ def genre_inference(spark: SparkSession, base_dir: str) -> DataFrame:
     """Suggested genres for credited artists without genres, from co-credited artists."""
     from cadence.plans import network
     m = _models(spark, base_dir)
-    return network.genre_suggestions(m["staging_tracks"], _genre_pairs(m))
+    credits = m["staging_tracks"].select("artists_ids_array").unionByName(m["staging_albums"].select("artists_ids_array"))
+    return network.genre_suggestions(credits, _genre_pairs(m))
 
 
 def approx_distinct_tracks_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from cadence.operators.dedup import first_n_per_group
 from cadence.operators.graph import connected_components
 from cadence.operators.relational import splittable_join
 from cadence.plans.reports import collaboration_pairs
+from cadence.session import cut_lineage
 
 
 def collaboration_components(staging_tracks: DataFrame) -> DataFrame:
@@ -22,53 +23,54 @@ def collaboration_components(staging_tracks: DataFrame) -> DataFrame:
         F.col("node").alias("artist_id"), F.col("component").alias("component_id"), "component_size")
 
 
-def genre_suggestions(staging_tracks: DataFrame, genre_pairs: DataFrame, top_n: int = 3,
-                      targets: DataFrame | None = None, prior_weight: float = 2.0) -> DataFrame:
-    """Suggested genres for credited artists that have none, from co-credited artists.
+PRIOR_WEIGHTS = [1, 3, 10, 30, 100, 300, 1000]
 
-    A genre's score is a smoothed share: (tracks shared with holders of the
-    genre + ``prior_weight`` x the genre's share of all artist-genre pairs) /
-    (tracks shared with any genre holder + ``prior_weight``). Artists with few
-    or uninformative links fall back towards the most common genres, which
-    are always candidates. ``targets`` (``artist_id``) defaults to every
-    credited artist without a genre pair (credit-only or genreless ones).
+
+def genre_suggestions(credits: DataFrame, genre_pairs: DataFrame, top_n: int = 3,
+                      targets: DataFrame | None = None) -> DataFrame:
+    """Suggested genres for credited artists that have none, from artists they share credits with.
+
+    ``credits`` has one row per track or album with its ``artists_ids_array``.
+    A genre's score is a smoothed share of the co-credited artists that hold
+    it: (holders + weight x the genre's share of all artists) / (co-credited
+    artists + weight). The weight is the one of ``PRIOR_WEIGHTS`` that finds a
+    right genre for the most artists whose genres are known, so links count
+    for as much as they tell. Artists without a link to a genre holder get no
+    row. ``targets`` (``artist_id``) defaults to every artist without genres.
     """
-    pairs = collaboration_pairs(staging_tracks)
-    links = (pairs.select(F.col("artist_a").alias("artist_id"), F.col("artist_b").alias("neighbour"),
-                          "shared_tracks")
-             .unionByName(pairs.select(F.col("artist_b").alias("artist_id"),
-                                       F.col("artist_a").alias("neighbour"), "shared_tracks")))
-    if targets is None:
-        credited = staging_tracks.select(F.explode("artists_ids_array").alias("artist_id")).distinct()
-        targets = credited.join(genre_pairs.select("artist_id"), "artist_id", "left_anti")
-    targets = targets.select("artist_id").distinct()
-    links = links.join(targets, "artist_id", "left_semi")
-    held = genre_pairs.select(F.col("artist_id").alias("neighbour"), "genre")
-    n_pairs = genre_pairs.select(F.count(F.lit(1))).scalar()
-    prior = genre_pairs.groupBy("genre").agg((F.count(F.lit(1)) / n_pairs).alias("prior"))
-    # The few most common genres (top_n strings) join every target as candidates.
-    common = [r.genre for r in prior.orderBy(F.desc("prior"), F.asc("genre")).limit(top_n).collect()]
-    votes = (splittable_join(links, held, "neighbour").groupBy("artist_id", "genre")
-             .agg(F.sum("shared_tracks").alias("shared_tracks"),
-                  F.countDistinct("neighbour").alias("neighbours")))
-    fallback = (targets.select("artist_id", F.explode(F.array(*[F.lit(g) for g in common])).alias("genre"))
-                if common else targets.select("artist_id", F.lit(None).cast("string").alias("genre")).limit(0))
-    candidates = (votes.unionByName(fallback.select("artist_id", "genre",
-                                                    F.lit(0).cast("bigint").alias("shared_tracks"),
-                                                    F.lit(0).cast("bigint").alias("neighbours")))
-                  .groupBy("artist_id", "genre")
-                  .agg(F.sum("shared_tracks").alias("shared_tracks"), F.max("neighbours").alias("neighbours")))
-    total = (splittable_join(links, held.select("neighbour").distinct(), "neighbour", "left_semi")
-             .groupBy("artist_id").agg(F.sum("shared_tracks").alias("_total")))
-    w = F.lit(prior_weight)
-    scored = (candidates.join(prior, "genre").join(total, "artist_id", "left")
-              .withColumn("score", (F.col("shared_tracks") + w * F.col("prior"))
-                          / (F.coalesce("_total", F.lit(0)) + w)))
-    ranked = first_n_per_group(scored, ["artist_id"],
-                               [F.col("score").desc(), F.col("neighbours").desc(), F.col("genre").asc()],
-                               top_n)
-    return ranked.select("artist_id", F.col("rank").cast("int"), "genre", "score", "shared_tracks",
-                         "neighbours")
+    pairs = collaboration_pairs(credits)
+    links = (pairs.select(F.col("artist_a").alias("artist_id"), F.col("artist_b").alias("neighbour"), "shared_tracks")
+             .unionByName(pairs.select(F.col("artist_b").alias("artist_id"), F.col("artist_a").alias("neighbour"),
+                                       "shared_tracks")))
+    held = genre_pairs.select("artist_id", "genre")
+    holders = held.select("artist_id").distinct()
+    prior = held.groupBy("genre").agg((F.count(F.lit(1)) / holders.select(F.count(F.lit(1))).scalar()).alias("prior"))
+    # top_n genre names, the candidates that every linked artist has.
+    common = [r.genre for r in prior.orderBy(F.desc("prior"), "genre").limit(top_n).collect()]
+    by_neighbour = held.groupBy(F.col("artist_id").alias("neighbour")).agg(F.collect_set("genre").alias("genres"))
+    found = splittable_join(links, by_neighbour, "neighbour")
+    # Each link adds itself to its neighbour's genres, and nothing to the common ones.
+    votes = F.concat(F.transform("genres", lambda g: F.struct(g.alias("genre"), F.lit(1).alias("vote"))),
+                     F.transform(F.array(*map(F.lit, common)).cast("array<string>"),
+                                 lambda g: F.struct(g.alias("genre"), F.lit(0).alias("vote"))))
+    counted = (found.select("artist_id", "shared_tracks", F.explode(votes).alias("v")).groupBy("artist_id", "v.genre")
+               .agg(F.sum("v.vote").alias("neighbours"), F.sum(F.col("v.vote") * F.col("shared_tracks")).alias("shared")))
+    linked = found.groupBy("artist_id").agg(F.count(F.lit(1)).alias("linked"))
+    candidates = cut_lineage(counted.join(prior, "genre").join(linked, "artist_id"))
+
+    def ranked(rows, group):
+        score = (F.col("neighbours") + F.col("weight") * F.col("prior")) / (F.col("linked") + F.col("weight"))
+        return first_n_per_group(rows.withColumn("score", score), group, [F.desc("score"), F.asc("genre")], top_n)
+
+    trials = candidates.join(holders, "artist_id", "left_semi").withColumn(
+        "weight", F.explode(F.array(*map(F.lit, PRIOR_WEIGHTS))))
+    best = (ranked(trials, ["artist_id", "weight"]).join(held, ["artist_id", "genre"], "left_semi")
+            .groupBy("weight").agg(F.countDistinct("artist_id").alias("right")).orderBy(F.desc("right"), "weight").first())
+    chosen = candidates.withColumn("weight", F.lit(best.weight if best else PRIOR_WEIGHTS[0]))
+    wanted = (chosen.join(holders, "artist_id", "left_anti") if targets is None
+              else chosen.join(targets.select("artist_id"), "artist_id", "left_semi"))
+    return ranked(wanted, ["artist_id"]).select("artist_id", F.col("rank").cast("int"), "genre", "score",
+                                                F.col("shared").alias("shared_credits"), "neighbours")
 
 
 def _components_sql():
