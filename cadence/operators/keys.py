@@ -39,20 +39,23 @@ def assign_keys(df: DataFrame, natural_key: Sequence[str], sk_col: str,
 
 
 def extend_keys(existing: DataFrame | None, rows: DataFrame, natural_key: Sequence[str],
-                sk_col: str) -> DataFrame:
+                sk_col: str, nullable: bool = True) -> DataFrame:
     """Keys for ``rows``: known natural keys keep their key, new ones continue
     after the largest existing key. With no ``existing`` numbering starts at 1.
 
     ``existing`` holds ``natural_key`` and ``sk_col``; ``rows`` holds the
-    natural key and attributes (no key column).
+    natural key and attributes (no key column). If no part of the natural key
+    can be null, ``nullable=False`` lets stored rows that are bucketed by it
+    stay where they are.
     """
     if existing is None:
         return assign_keys(rows, natural_key, sk_col)
     known = existing.select(*natural_key, sk_col)
     top = existing.select(F.coalesce(F.max(sk_col), F.lit(0)).cast("bigint")).scalar()
-    # Null-safe matching: a null part of the natural key still identifies a row.
+    # A null part of the natural key still identifies a row.
     r, k = rows.alias("r"), known.alias("k")
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in natural_key]
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) if nullable else F.col(f"r.{c}") == F.col(f"k.{c}")
+            for c in natural_key]
     matched = r.join(k, cond, "left").select("r.*", F.col(f"k.{sk_col}").alias(sk_col))
     old = matched.where(F.col(sk_col).isNotNull())
     new = matched.where(F.col(sk_col).isNull()).drop(sk_col)

@@ -20,7 +20,7 @@ from cadence.operators.merge import merge_upsert
 def _keyed_dimension(rows: DataFrame, key: str, sk: str, existing: DataFrame | None,
                      columns: list[str]) -> DataFrame:
     prior = existing.select(key, sk) if existing is not None else None
-    keyed = extend_keys(prior, rows, [key], sk).select(*columns)
+    keyed = extend_keys(prior, rows, [key], sk, nullable=False).select(*columns)
     return merge_upsert(existing.select(*columns) if existing is not None else None, keyed, [key])
 
 

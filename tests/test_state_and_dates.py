@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cadence import __main__ as cli
 from cadence.functions.dates import parse_date_strict
 from cadence.functions.timestamps import parse_stamp
+from cadence.operators.keys import extend_keys
+from cadence.operators.merge import merge_upsert
 from cadence.plans import extract, history, incremental
 from cadence.sources.state import RunState
 from cadence.sources.tables import read_payloads, read_records
@@ -69,3 +71,33 @@ def test_tracks_are_joined_once_and_stamped(spark, data_root):
 def test_command_line_rejects_unknown_arguments():
     with pytest.raises(SystemExit):
         cli.main(["extract_tracks", "in", "out", "--set", "colour=blue"])
+
+
+def test_buckets_follow_the_input(spark, scratch):
+    rows = spark.range(50).select(F.col("id").cast("string").alias("k"), "id")
+    for run, (size, buckets) in enumerate([(10, 1), (10, 1), (80, 8), (90, 8)], 1):
+        state = RunState(spark, scratch, {"t": ["k"]}, input_rows=size, rows_per_bucket=10)
+        held = state.read_run(state.last(), "t") if state.last() else None
+        assert state.buckets == buckets
+        state.commit(run, None, {"t": merge_upsert(held, state.align(rows, "t"), ["k"])})
+    last = state.last()
+    spark.sql(f"DROP TABLE {state.table_name(last.run_id, 't')}")  # as in a new session; the files stay
+    assert state.read_run(last, "t").count() == 50
+
+
+def test_known_keys_join_where_they_are_stored(spark, scratch):
+    state = RunState(spark, scratch, {"t": ["k"]}, input_rows=80, rows_per_bucket=10)
+    rows = spark.range(50).select(F.col("id").cast("string").alias("k"))
+    state.commit(1, None, {"t": extend_keys(None, rows, ["k"], "sk")})
+    held = state.read_run(state.last(), "t")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        more = spark.range(60).select(F.col("id").cast("string").alias("k"))
+        found = extend_keys(held, state.align(more, "t"), ["k"], "sk", nullable=False)
+        plan = found.where("sk IS NOT NULL")._jdf.queryExecution().sparkPlan().toString()
+        assert "<=>" not in plan and "coalesce(k" not in plan
+        keys = {r.k: r.sk for r in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(keys.values()) == list(range(1, 61))
+    assert all(keys[r.k] == r.sk for r in held.collect())
