@@ -10,6 +10,7 @@ from cadence.functions.timestamps import parse_stamp
 from cadence.plans import incremental
 from cadence.plans.incremental import warehouse_run
 from cadence.plans.warehouse import build_models
+from cadence.session import cut_lineage
 from cadence.sources.state import RunState
 from cadence.sources.tables import read_records
 from tests import fixtures
@@ -78,13 +79,17 @@ def test_incremental_warehouse_genres(spark, data_root, scratch, tables):
     assert_matches(hist, duck(base), HISTORY_SQL["track_history"])
 
 
+def _stored_run(records, previous):
+    """One run that stores each level of tables, as the jobs do."""
+    return warehouse_run(records, previous, lambda tables: {name: cut_lineage(df) for name, df in tables.items()})
+
+
 def test_three_batches_of_fixture(spark):
     art, alb = fixtures.artists(), fixtures.albums()
     b1 = fixtures.records(spark, art, alb, fixtures.tracks_batch1())
-    s1 = warehouse_run(b1, None)
-    s1 = {k: spark.createDataFrame(v.collect(), v.schema) for k, v in s1.items()}
+    s1 = _stored_run(b1, None)
     none = fixtures.records(spark, [], [], fixtures.tracks_batch2())
-    s2 = warehouse_run(none, s1)
+    s2 = _stored_run(none, s1)
     assert sorted(r.id for r in s2["staging_tracks"].collect()) == ["t1", "t2", "t3", "t4", "t5"]
     keys1 = {r.track_id: r.track_sk for r in s1["dim_track"].collect()}
     keys2 = {r.track_id: r.track_sk for r in s2["dim_track"].collect()}
@@ -92,15 +97,13 @@ def test_three_batches_of_fixture(spark):
     assert s2["track_fact"].count() == 9
     h2 = s2["track_history"].collect()
     assert len(h2) == 8 and sum(r.is_current for r in h2) == 7
-    s2 = {k: spark.createDataFrame(v.collect(), v.schema) for k, v in s2.items()}
     b3 = fixtures.records(spark, [], [], fixtures.tracks_batch3())
-    s3 = warehouse_run(b3, s2)
+    s3 = _stored_run(b3, s2)
     h3 = s3["track_history"].collect()
     assert len(h3) == 9 and sum(r.is_current for r in h3) == 7
     t1 = sorted((r for r in h3 if r.track_id == "t1"), key=lambda r: r.valid_from)
     assert t1[0].scd_id == t1[2].scd_id != t1[1].scd_id
-    s3 = {k: spark.createDataFrame(v.collect(), v.schema) for k, v in s3.items()}
-    replay = warehouse_run(b3, s3)
+    replay = _stored_run(b3, s3)
     for name in ("staging_tracks", "dim_track", "track_fact", "track_history", "dim_genre"):
         assert _rows(replay[name]) == _rows(s3[name]), name
 
