@@ -14,9 +14,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cadence.functions.timestamps import parse_stamp
-from cadence.operators.keys import extend_keys
+from cadence.operators.keys import assign_keys
 from cadence.operators.merge import high_water_filter, merge_upsert
 from cadence.plans import staging as stg
 from cadence.plans.bridges import bridge_album_artists, bridge_tracks_artists
@@ -25,6 +26,7 @@ from cadence.plans.facts import refresh_track_fact, track_fact
 from cadence.plans.history import track_history, track_versions
 from cadence.plans.load import flatten_albums, flatten_artists, flatten_tracks
 from cadence.plans.roster import all_artists_data
+from cadence.session import scratch_path
 from cadence.sources.state import RunState
 
 STAMP = "extraction_datetime"
@@ -49,8 +51,26 @@ def run_stamps(*frames: DataFrame) -> list[tuple]:
     return sorted(runs.items())
 
 
-def _in_run(df: DataFrame, texts: list[str]) -> DataFrame:
-    return df.where(F.col(STAMP).isin(texts))
+def pending_runs(records: dict[str, DataFrame], last) -> list[tuple]:
+    """Ascending (stamp, records) of the runs later than the ``last`` committed one (None: all).
+
+    A single run is filtered from the input. Several are first stored apart, so
+    that the input is read once and not once for each of them.
+    """
+    runs = [(stamp, texts) for stamp, texts in run_stamps(*records.values()) if last is None or stamp > last.stamp]
+    if len(runs) < 2:
+        return [(stamp, {name: df.where(F.col(STAMP).isin(texts)) for name, df in records.items()})
+                for stamp, texts in runs]
+    first = F.lit(str(runs[0][0])).cast("timestamp_ntz")
+    apart = {}
+    for name, df in records.items():
+        path = scratch_path(df.sparkSession, f"runs-{name}")
+        (df.where(parse_stamp(STAMP) >= first).withColumn("_run", parse_stamp(STAMP).cast("string"))
+         .write.partitionBy("_run").parquet(path))
+        schema = StructType([*df.schema.fields, StructField("_run", StringType())])
+        apart[name] = df.sparkSession.read.schema(schema).parquet(path)
+    return [(stamp, {name: df.where(F.col("_run") == F.lit(str(stamp)).cast("timestamp_ntz").cast("string")).drop("_run")
+                     for name, df in apart.items()}) for stamp, _ in runs]
 
 
 def _fresh(raw: DataFrame, typer, target: DataFrame | None) -> DataFrame:
@@ -68,10 +88,8 @@ def staging_tracks_incremental(track_records: DataFrame, state_root: str,
     last = state.last()
     current = state.read_run(last, "staging_tracks") if last else None
     run_id = last.run_id if last else 0
-    for stamp, texts in run_stamps(track_records):
-        if last is not None and stamp <= last.stamp:
-            continue
-        batch = flatten_tracks(_in_run(track_records, texts))
+    for stamp, records in pending_runs({"tracks": track_records}, last):
+        batch = flatten_tracks(records["tracks"])
         run_id += 1
         writer = state.begin(run_id)
         current = writer.put("staging_tracks", stg.staging_tracks(batch, target=current,
@@ -90,15 +108,15 @@ def surrogate_key_stability(track_records: DataFrame, state_root: str) -> DataFr
     last = state.last()
     keys = state.read_run(last, "track_keys") if last else None
     run_id = last.run_id if last else 0
-    for stamp, texts in run_stamps(track_records):
-        if last is not None and stamp <= last.stamp:
-            continue
-        seen = (_in_run(track_records, texts).select(F.col("id").alias("track_id")).distinct()
+    for stamp, records in pending_runs({"tracks": track_records}, last):
+        seen = (records["tracks"].select(F.col("id").alias("track_id")).distinct()
                 .withColumn("first_seen", F.lit(stamp).cast("timestamp_ntz")))
-        new = seen if keys is None else seen.join(keys.select("track_id"), "track_id", "left_anti")
-        keyed = extend_keys(keys.select("track_id", "track_sk") if keys is not None else None,
-                            new, ["track_id"], "track_sk")
-        nxt = keyed if keys is None else keys.unionByName(keyed.select(*keys.columns))
+        if keys is None:
+            nxt = assign_keys(seen, ["track_id"], "track_sk")
+        else:
+            new = state.align(seen, "track_keys").join(keys.select("track_id"), "track_id", "left_anti")
+            top = keys.select(F.coalesce(F.max("track_sk"), F.lit(0))).scalar()
+            nxt = keys.unionByName(assign_keys(new, ["track_id"], "track_sk", offset=top))
         run_id += 1
         writer = state.begin(run_id)
         keys = writer.put("track_keys", nxt.select("track_id", "track_sk", "first_seen"))
@@ -181,10 +199,7 @@ def incremental_warehouse(records: dict[str, DataFrame], state_root: str,
     last = state.last()
     current = {t: state.read_run(last, t) for t in WAREHOUSE_TABLES} if last else None
     run_id = last.run_id if last else 0
-    for stamp, texts in run_stamps(*records.values()):
-        if last is not None and stamp <= last.stamp:
-            continue
-        batch = {k: _in_run(v, texts) for k, v in records.items()}
+    for stamp, batch in pending_runs(records, last):
         run_id += 1
         writer = state.begin(run_id)
         current = warehouse_run(batch, current, writer.put_all, state.align)
@@ -193,20 +208,35 @@ def incremental_warehouse(records: dict[str, DataFrame], state_root: str,
     return current or warehouse_run({k: v.limit(0) for k, v in records.items()}, None)
 
 
+def load_at_once(records: dict[str, DataFrame], state: RunState, upto) -> dict[str, DataFrame]:
+    """Store the warehouse of all ``records`` as the first run of ``state``, keys from 1; later runs start after ``upto``."""
+    writer = state.begin(1)
+    built = warehouse_run(records, None, writer.put_all, state.align, versions=track_versions(records["tracks"]))
+    if upto is not None:
+        writer.commit(upto)
+        state.publish()
+    return built
+
+
 STAGED = {"artists": "staging_artists", "albums": "staging_albums", "tracks": "staging_tracks"}
 
 
 def add_crawl(records: dict[str, DataFrame], crawl: dict[str, DataFrame], state_root: str) -> DataFrame:
     """Take a crawl's records into the warehouse as its latest run; report every entity held.
 
-    Runs of ``records`` that the state lacks are applied first. An entity's
+    Runs of ``records`` that the state lacks are applied first; where nothing is
+    stored yet, all of them are built in one go. An entity's
     crawled records enter only if they are newer than all it holds, so taking
     the same crawl again changes nothing. ``change`` compares with the state
     before the crawl: 'new', 'updated' or 'kept'.
     """
     spark = records["tracks"].sparkSession
-    before = incremental_warehouse(records, state_root)
-    state = RunState(spark, state_root, WAREHOUSE_BUCKETS)
+    state = RunState(spark, state_root, WAREHOUSE_BUCKETS, input_rows=records["tracks"].count())
+    if state.last():
+        before = incremental_warehouse(records, state_root)
+    else:
+        stamps = run_stamps(*records.values())
+        before = load_at_once(records, state, stamps[-1][0] if stamps else None)
     last = state.last()
     after = before
     crawled = run_stamps(*crawl.values())
@@ -241,11 +271,7 @@ def rebuild_without(records: dict[str, DataFrame], state_root: str, withdrawn: l
     is_bad = F.coalesce(at.isin(bad), F.lit(False)) if bad else F.lit(False)
     left = {entity: df.where(~is_bad) for entity, df in records.items()}
     state = RunState(spark, state_root, WAREHOUSE_BUCKETS, input_rows=left["tracks"].count(), refresh=True)
-    writer = state.begin(1)
-    built = warehouse_run(left, None, writer.put_all, state.align, versions=track_versions(left["tracks"]))
-    if stamps:
-        writer.commit(stamps[-1])
-        state.publish()
+    built = load_at_once(left, state, stamps[-1] if stamps else None)
     reports = []
     for entity, table in STAGED.items():
         latest = (records[entity].groupBy("id")
