@@ -56,16 +56,7 @@ def album_completeness_by_run(album_records: DataFrame, track_records: DataFrame
 
 
 def _trends_sql():
-    from cadence.plans.staging import _ALBUM_COLS, _ARTIST_COLS, _latest_sql, _split, _stamp_parts, \
-        with_staging_sql
-    artists = _latest_sql("artist_versions", f"""id, name, {_split('genres')} AS genres_array,
-        CAST(popularity AS INTEGER) AS popularity, extraction_datetime, {_stamp_parts('_t')},
-        source, data_version, timezone""", "raw_artists", _ARTIST_COLS, per_stamp=True)
-    albums = _latest_sql("album_versions", f"""id, name, release_date, CAST(total_tracks AS INTEGER) AS total_tracks,
-        CAST(popularity AS INTEGER) AS popularity, {_split('artist_names')} AS artists_array,
-        {_split('artist_ids')} AS artists_ids_array, {_split('track_names')} AS tracks_array,
-        {_split('track_ids')} AS tracks_ids_array, extraction_datetime, {_stamp_parts('_t')},
-        source, extractor, data_version, timezone""", "raw_albums", _ALBUM_COLS, per_stamp=True)
+    from cadence.plans.staging import with_staging_sql
     return {
         "genre_popularity_trend": with_staging_sql("""
 SELECT _ts AS run_stamp, genre, count(*) AS artists, avg(popularity) AS avg_popularity,
@@ -74,7 +65,7 @@ FROM (SELECT DISTINCT id, _ts, popularity, g AS genre
       FROM (SELECT id, _ts, popularity, trim(unnest(string_split(e, ','))) AS g
             FROM (SELECT id, _ts, popularity, unnest(genres_array) AS e FROM artist_versions))
       WHERE g <> '')
-GROUP BY _ts, genre""", artists),
+GROUP BY _ts, genre"""),
         "album_completeness_by_run": with_staging_sql("""
 SELECT _ts AS run_stamp, count(*) AS albums, count(*) FILTER (WHERE listed = found) AS complete_albums,
        CAST(sum(listed) AS BIGINT) AS listed_tracks, CAST(sum(found) AS BIGINT) AS found_tracks,
@@ -86,7 +77,7 @@ FROM (SELECT a.id, a._ts, count(l.track_id) AS listed, count(d.track_id) AS foun
       LEFT JOIN (SELECT DISTINCT id AS track_id, CAST(extraction_datetime AS TIMESTAMP) AS _ts
                  FROM track_records) d ON d.track_id = l.track_id AND d._ts = l._ts
       GROUP BY a.id, a._ts)
-GROUP BY _ts""", albums),
+GROUP BY _ts"""),
     }
 
 
