@@ -1,8 +1,9 @@
 """Nearest vectors by cosine, from an inverted file scanned a few dimensions at a time.
 
 Vectors are scaled to length one, rotated at random and dealt to lists by their
-nearest centre. A query looks into the lists with the nearest centres. There
-candidates are compared by blocks of columns: after each block a test asks
+nearest centre. A query looks into the lists with the nearest centres, as many as
+hold nearly all true neighbours of some queries that are compared with every
+vector. There candidates are compared by blocks of columns: after each block a test asks
 whether the distance so far could still belong to one of the best, and drops
 those for which that is improbable. What is left is scored exactly.
 """
@@ -24,6 +25,10 @@ MOST_LISTS = 16_384
 BLOCK = 16
 #: How far a partial distance may lie above its expectation, in its own standard deviations about.
 PATIENCE = 2.1
+#: The share of true neighbours that must lie in the searched lists; the scan may lose a few of them.
+RECALL = 0.95
+#: About so many queries, up to twice as many, are compared with every vector to find how many lists that takes.
+TRIED = 400
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -76,12 +81,46 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (common.dims if common else 0))
 
 
+def lists_needed(asked: DataFrame, held: DataFrame, centres: np.ndarray, best: int) -> int:
+    """How many lists a query must search for the share ``RECALL`` of its ``best`` nearest.
+
+    Some of ``asked`` (embedding) are compared with all of ``held`` (embedding, list), both without repeats.
+    """
+    share = F.pmod(F.xxhash64("embedding"), F.lit(max(1, asked.count() // TRIED)))
+    tried = asked.where(share == 0).select("embedding").toPandas()["embedding"]
+    if not len(tried):
+        return 1
+    tried = unit(np.stack(tried))
+    shared = held.sparkSession.sparkContext.broadcast(tried)
+
+    def compare(batches):
+        queries = shared.value
+        score, lists = np.full((len(queries), best + 1), -np.inf), np.zeros((len(queries), best + 1), dtype=np.int32)
+        for batch in batches:
+            own = np.broadcast_to(batch.column("list").to_numpy(), (len(queries), batch.num_rows))
+            score = np.hstack([score, queries @ unit(matrix(batch.column("embedding"))).T])
+            top = np.argpartition(score, -best - 1, axis=1)[:, -best - 1:]
+            score, lists = np.take_along_axis(score, top, axis=1), np.take_along_axis(np.hstack([lists, own]), top, axis=1)
+        query, k = np.nonzero(score > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(score[query, k]), pa.array(lists[query, k])],
+                                         names=["query", "score", "list"])
+
+    compared = map_batches(held.select("embedding", "list"), compare, "query long, score double, list int")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "list"))
+    # The nearest of all is the query itself.
+    found = compared.withColumn("n", rank).where(F.col("n").between(2, best + 1)).select("query", "list").collect()
+    near = tried @ centres.T
+    places = sorted(int((near[r.query] > near[r.query, r.list]).sum()) for r in found)
+    return places[int(np.ceil(RECALL * len(places))) - 1] + 1 if places else 1
+
+
 def nearest(vectors: DataFrame, is_query: str, best: int = 5, probes: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``best`` nearest found for every vector that ``is_query`` selects.
 
     ``vectors`` has vec_id and embedding. A query's own row is no candidate.
     Score is the cosine of the original vectors; ties go to the smaller vec_id.
-    Equal vectors are searched once and found together.
+    Equal vectors are searched once and found together. ``probes`` lists are
+    searched at least, and more where true neighbours lie in more.
     """
     rows = stored(usable(vectors), "vector-rows")
     # The ids that can matter for equal vectors: the first few, and one more for the query's own.
@@ -126,11 +165,12 @@ def nearest(vectors: DataFrame, is_query: str, best: int = 5, probes: int = 20)
 
     held = map_batches(distinct, assign(1), "embedding array<double>, ids array<long>, lists array<int>")
     held = stored(held.select("embedding", "ids", F.get("lists", F.lit(0)).alias("list")), "vector-lists")
+    probes = min(max(probes, lists_needed(asked, held, centres, best)), lists) if lists > probes else lists
     # A long list is dealt to several tasks, and its queries go to each of them.
     parts = stored(held.groupBy("list").agg(F.ceil(F.count("*") / (10 * LIST_SIZE)).cast("int").alias("parts")), "vector-parts")
     held = held.join(parts, "list").select(
         "embedding", "ids", "list", F.pmod(F.xxhash64("embedding"), F.col("parts")).cast("int").alias("part"))
-    asking = (map_batches(asked, assign(min(probes, lists)), "embedding array<double>, query long, lists array<int>")
+    asking = (map_batches(asked, assign(probes), "embedding array<double>, query long, lists array<int>")
               .select("embedding", "query", F.explode("lists").alias("list"))
               .join(parts.withColumnRenamed("parts", "all_parts"), "list")
               .select("embedding", "query", "list", F.explode(F.expr("sequence(0, all_parts - 1)")).alias("part")))

@@ -112,3 +112,13 @@ def test_nearest_vectors(spark, data_root):
     assert hits >= 0.9 * total
     assert [i for i, _ in found[100]] == [7000, 7001, 7002, 7003, 7004]
     assert vectors.nearest(rows.limit(0), "true").count() == 0
+
+
+def test_nearest_vectors_in_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST_SIZE", 40)
+    units = np.random.default_rng(5).standard_normal((4000, 24))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(units)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vectors.nearest(rows, "vec_id % 20 = 0").collect()}
+    wanted = {(k, int(j)) for k in range(0, 4000, 20) for j in np.argsort(-(units @ units[k]))[1:6]}
+    assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
