@@ -1,10 +1,10 @@
 """Quality rules with a verdict on the host.
 
-Every document is measured against fixed rules. A host's share of failing
-documents is shrunk towards that of all hosts by a beta prior fitted to them, so
-that few documents prove little. Documents of a host that fails too often must
-pass the stricter rules as well; elsewhere the basic ones are enough. A document
-that passes every rule is never dropped for the company it keeps.
+Every document is measured against fixed rules. A host's share of documents that
+break any of them is shrunk towards that of all hosts by a beta prior fitted to
+them, so that few documents prove little. Documents of a host that fails too
+often must pass the stricter rules as well; elsewhere the basic ones are enough.
+A document that passes every rule is never dropped for the company it keeps.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ SYMBOLS = "#*$%&|<>"
 BASE_FAILED = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
 #: Stricter rules, for documents of hosts in bad standing.
 STRICT_FAILED = "10 * n_symbols > n_words or 10 * n_dup_lines > 3 * n_lines or word_chars < 3 * n_words or word_chars > 12 * n_words"
-#: A host is in bad standing if more than this share of its documents fails the basic rules, after shrinking.
+#: A host is in bad standing if more than this share of its documents breaks a rule, basic or stricter, after shrinking.
 WORST_RATE = 0.5
 
 
@@ -73,14 +73,14 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
-    """One row per source: how many documents it has, how many fail, and the shrunken rate.
+    """One row per source: how many documents it has, how many break a rule, and the shrunken rate.
 
     The prior's mean and strength come from the hosts' own rates by the method of
     moments. Hosts that differ no more than chance would have them give a strong
     prior, hosts that differ much a weak one.
     """
-    hosts = stored(judged.groupBy("source").agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed")),
-                   "host-failures")
+    broken = F.col("base_failed") | F.expr(STRICT_FAILED)
+    hosts = stored(judged.groupBy("source").agg(F.count("*").alias("n"), F.sum(broken.cast("long")).alias("failed")), "host-failures")
     moments = (hosts.withColumn("rate", F.col("failed") / F.col("n"))
                .agg((F.sum("failed") / F.sum("n")).alias("mean"), F.var_pop("rate").alias("spread"),
                     F.avg(1 / F.col("n")).alias("chance")))

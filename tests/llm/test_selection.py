@@ -33,6 +33,17 @@ def test_only_bad_hosts_face_the_stricter_rules(spark):
     assert kept == {*range(41), 91}
 
 
+def test_hosts_of_symbols_or_repeated_lines_are_bad(spark):
+    # Junk texts made up for the test; all of them pass the basic rules.
+    good, symbols = " ".join(f"word{k}" for k in range(40)), " ".join(f"w{k}$$" for k in range(40))
+    lines = "\n".join(f"one two three\na{k} b{k} c{k}" for k in range(4))
+    rows = [(k, good, "fine") for k in range(40)] + [(k, symbols, "signs") for k in range(50, 90)] + [(90, good, "signs")]
+    rows += [(k, lines, "lines") for k in range(100, 140)] + [(140, good, "lines")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = host_quality.judge(docs).collect()
+    assert {r.doc_id for r in judged if r.kept} == {*range(40), 90, 140} and not any(r.base_failed for r in judged)
+
+
 def test_odd_rows_keep_their_columns(corpus):
     kept = host_quality.keep_good(corpus)
     judged = host_quality.judge(corpus)
