@@ -48,15 +48,21 @@ def shingle_hashes(text: bytes, length: int) -> np.ndarray:
     return np.array([xxh64_intdigest(joined[a:b - 1], SEED) for a, b in zip(starts, starts[length:])], dtype=np.uint64)
 
 
-def add_fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, bits): the fingerprint of every whole text as a signed long; 0 for a null or one without words."""
+def add_fingerprints(documents: DataFrame, shingle: int, *more: Column) -> DataFrame:
+    """(doc_id, bits): the fingerprint of every whole text as a signed long; 0 for a null or one without words.
+
+    Columns of ``more`` stand between the two.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), *more, "text")
+    kept = rows.columns[:-1]
+
     def compute(batches):
         for batch in by_size(batches):
             bits = [fingerprint(shingle_hashes(text, shingle)) for text in utf8(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.array(bits, dtype=np.uint64).view(np.int64))],
-                                             names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(np.array(bits, dtype=np.uint64).view(np.int64))],
+                                             names=[*kept, "bits"])
 
-    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), compute, "doc_id long, bits long")
+    return map_batches(rows, compute, ", ".join(f"{c} {kind}" for c, kind in rows.dtypes[:-1]) + ", bits long")
 
 
 def variants(bits: Column, distance: int) -> Column:
@@ -113,6 +119,13 @@ def links(fingerprints: DataFrame, distance: int) -> DataFrame:
     return map_batches(indexed.repartition("variant"), verify, "a long, b long").distinct()
 
 
+def add_components(distinct: DataFrame, distance: int) -> DataFrame:
+    """Add to distinct fingerprints (bits) the component that their links connect."""
+    grouped = connected_components(stored(links(distinct, distance), "simhash-links"))
+    return distinct.join(grouped, F.col("bits") == F.col("node"), "left").select(
+        *distinct.columns, F.coalesce("component", "bits").alias("component"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """(doc_id, bits, component_id) of every row of ``documents`` (doc_id, text).
 
@@ -123,19 +136,27 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     """
     marked = stored(add_fingerprints(documents, shingle), "simhash-fingerprints")
     distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    grouped = connected_components(stored(links(distinct, distance), "simhash-links"))
-    classes = distinct.join(grouped, F.col("bits") == F.col("node"), "left").select(
-        "bits", "first_id", F.coalesce("component", "bits").alias("component"))
+    classes = add_components(distinct, distance)
     named = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = stored(classes.join(named, "component").select("bits", "component_id"), "simhash-components")
     return marked.join(named, "bits").select("doc_id", "bits", "component_id")
 
 
 def keep_first(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The document with the least id of each group of near duplicates, with its columns as they are.
+    """One document of each group of near duplicates, that with the least id, with its columns as they are.
 
-    Of rows that repeat that id one stays. Rows without an id stay.
+    Rows that share an id are told apart by their text; a row without an id stays
+    only where its group has no other.
     """
-    kept = near_duplicates(documents, shingle, distance).where("doc_id = component_id").select("doc_id").distinct()
-    named = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(documents.where("doc_id is null")).select(*documents.columns)
+    tie = F.xxhash64(F.coalesce("text", F.lit(""))).alias("tie")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "tie")).alias("first")
+    distinct = stored(add_fingerprints(documents, shingle, tie).groupBy("bits").agg(least), "simhash-distinct")
+
+    def named(doc_id: Column) -> Column:
+        return F.coalesce(doc_id.cast("long"), F.lit(-(1 << 63))).alias("document")
+
+    kept = (add_components(distinct, distance).groupBy("component").agg(F.min("first").alias("first"))
+            .select(named(F.col("first.doc_id")), "first.tie"))
+    rows = documents.select(named(F.col("doc_id")), tie, F.struct("*").alias("row"))
+    return (rows.join(kept, ["document", "tie"], "left_semi").dropDuplicates(["document", "tie"])
+            .select(*(F.col(f"row.`{c}`").alias(c) for c in documents.columns)))

@@ -25,8 +25,25 @@ def test_near_duplicates(request, table):
     assert len(rows) == docs.count() and [r.component_id for r in rows] == groups(rows)
     kept = simhash.keep_first(docs)
     assert kept.columns == docs.columns
-    ids = [r.doc_id for r in kept.select("doc_id").collect()]
-    assert sorted(i for i in ids if i is not None) == sorted({r.component_id for r in rows} - {None})
+    bits = {(r.doc_id, r.text): simhash.fingerprint(simhash.shingle_hashes((r.text or "").encode(), 4)) for r in docs.collect()}
+    left = [(r.doc_id, bits[r.doc_id, r.text]) for r in kept.collect()]
+    assert {i for i, _ in left} - {None} == {r.component_id for r in rows} - {None}
+    # Every text has one kept document that a chain of near ones leads to.
+    for start in set(bits.values()):
+        reached, front = {start}, {start}
+        while front:
+            front = {b for b in bits.values() if any((a ^ b).bit_count() <= 4 for a in front)} - reached
+            reached |= front
+        assert sum(b in reached for _, b in left) == 1
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Texts made up for the test: two share an id, and near copies have none.
+    near = [" ".join(f"word{k}" for k in range(400)) + end for end in ("", " more")]
+    rows = [(1, "a text of its own"), (2, near[0]), (1, near[1]), (None, "no id but said twice"), (None, "No id  but said twice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_first(docs).collect()]
+    assert len(kept) == 3 and {(1, "a text of its own"), (1, near[1])} < set(kept)
 
 
 def test_fingerprint_counts_bits(spark):
