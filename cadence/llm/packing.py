@@ -8,6 +8,7 @@ group leaves at most a few sequences part empty, whatever the corpus size.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -22,7 +23,7 @@ from cadence.llm.encoding import encoder, share_definition
 GROUP_BYTES = 48 << 20
 
 PACKED = ("doc_id long, piece int, start long, length long, token_ids array<int>, "
-          "sequence_id long, offset long")
+          "sequence_id long, offset long, ids_crc32 long")
 
 
 class FreeLengths:
@@ -80,19 +81,21 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048,
-                   keeps_spaces: bool = True, group_bytes: int = GROUP_BYTES) -> DataFrame:
+                   keeps_spaces: bool = True, special_tokens: bool = False,
+                   group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Pieces of every document of ``documents`` (doc_id, text) with their place in a sequence.
 
     A document is its ids and ``end_id``; a null or empty text is that id alone.
     Only documents over ``capacity`` tokens are cut. ``start`` counts the
-    document's ids before the piece, ``offset`` the sequence's ids before it.
+    document's ids before the piece, ``offset`` the sequence's ids before it,
+    ``ids_crc32`` is the CRC-32 of the piece's ids as little-endian 32-bit integers.
     Rows with equal or null ``doc_id`` are packed as documents of their own.
     """
     shared = share_definition(documents.sparkSession, tokenizer_file)
     end = end_id.to_bytes(4, "little")
 
     def pack(batches):
-        encode = encoder(shared.value, keeps_spaces).encode
+        encode = encoder(shared.value, keeps_spaces, special_tokens).encode
         pieces = []  # (length, document, piece, start, ids)
         for batch in by_size(batches):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(utf8(batch.column("text")))):
@@ -109,8 +112,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capac
             sequence, offset = np.array(placed[at:at + 1000], dtype=np.int64).T
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc_id, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                 pa.array(length, pa.int64()), int_lists(ids), pa.array(first + sequence), pa.array(offset)],
-                names=["doc_id", "piece", "start", "length", "token_ids", "sequence_id", "offset"])
+                 pa.array(length, pa.int64()), int_lists(ids), pa.array(first + sequence), pa.array(offset),
+                 pa.array(list(map(zlib.crc32, ids)), pa.int64())],
+                names=["doc_id", "piece", "start", "length", "token_ids", "sequence_id", "offset", "ids_crc32"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     size = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0

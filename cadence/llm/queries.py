@@ -26,7 +26,7 @@ def token_file_index(spark: SparkSession, base_dir: str, tokenizers: str | None
     """Store all documents as token-id files and return each one's place and checksum, read from the files."""
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(read_input(spark, base_dir, "documents"), path,
-                                  _tokenizer(tokenizers, "word_bpe_49k.json"), end_id=1)
+                                  _tokenizer(tokenizers, "word_bpe_49k.json"), end_id=1, special_tokens=True)
     return token_files.with_checksum(token_files.read_token_files(spark, path))
 
 
@@ -65,8 +65,8 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens and return every piece's place and checksum."""
     pieces = packing.pack_documents(read_input(spark, base_dir, "documents"),
-                                    _tokenizer(tokenizers, "byte_bpe_50k.json"), end_id=0)
-    return token_files.with_checksum(pieces)
+                                    _tokenizer(tokenizers, "byte_bpe_50k.json"), end_id=0, special_tokens=True)
+    return pieces.drop("token_ids")
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

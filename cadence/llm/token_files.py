@@ -30,19 +30,20 @@ LAYOUT = {
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int,
-                      keeps_spaces: bool = False) -> None:
+                      keeps_spaces: bool = False, special_tokens: bool = False) -> None:
     """Encode every whole text of ``documents`` (doc_id, text) and store it below ``path``.
 
     Each document ends with ``end_id``; a null or empty text is that id alone.
     Rows come in ascending ``doc_id`` order, null ids first, repeated ids by
-    text. Other columns of ``documents`` are not stored.
+    text. Other columns of ``documents`` are not stored. Strings of special
+    tokens inside a text are ordinary text, unless ``special_tokens`` is true.
     """
     shared = share_definition(documents.sparkSession, tokenizer_file)
     end = end_id.to_bytes(4, "little")
 
     def encode(batches):
         shard, position = TaskContext.get().partitionId(), 0
-        encode_texts = encoder(shared.value, keeps_spaces).encode
+        encode_texts = encoder(shared.value, keeps_spaces, special_tokens).encode
         for batch in by_size(batches):
             blobs = [ids + end for ids in encode_texts(utf8(batch.column("text")))]
             lengths = [len(b) // 4 for b in blobs]

@@ -54,7 +54,7 @@ def test_packing_keeps_every_token_and_leaves_no_gap(corpus, vocabulary):
     pieces = packing.pack_documents(corpus, path, end, capacity=64, keeps_spaces=keeps_spaces).collect()
     sequences, texts = defaultdict(list), []
     for p in pieces:
-        assert len(p.token_ids) == p.length <= 64
+        assert len(p.token_ids) == p.length <= 64 and p.ids_crc32 == zlib.crc32(array("I", p.token_ids).tobytes())
         sequences[p.sequence_id].append((p.offset, p.length))
         if p.piece == 0:
             texts.append(p.length)
@@ -83,3 +83,19 @@ def test_best_fit_takes_the_tightest_sequence():
         free[free.index(min(fits))] -= length
         wanted.append(capacity - min(fits))
     assert [offset for _, offset in packing.best_fit_decreasing(lengths, capacity)] == wanted
+
+
+def test_special_tokens_in_texts_are_recognised_on_request(vocabulary):
+    path, _, keeps_spaces, _ = vocabulary
+    tokenizer = Tokenizer.from_file(path)
+    texts = ODD + ["a <|endoftext|>b", "<|endoftext|>"]
+    found = Encoder(open(path, encoding="utf-8").read(), keeps_spaces, special_tokens=True).encode([t.encode() for t in texts])
+    assert found == [array("I", ids(tokenizer, t)).tobytes() for t in texts]
+
+
+def test_what_a_worker_remembers_is_bounded_by_bytes():
+    from cadence.llm.encoding import Remembered
+    upper = Remembered(bytes.upper, most=5000)
+    words = [b"w%d" % (i * i % 97) for i in range(1000)] + [b"x" * 3000]
+    assert [upper[w] for w in words] == [w.upper() for w in words]
+    assert upper.held <= 5000 and len(upper) < 40
