@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import chat, host_quality, markov, mixture, packing, placement, repeats, simhash, token_files, vectors
+from cadence.llm import (chat, host_quality, lexical, markov, mixture, packing, page_text, placement, repeats, runs, simhash,
+                         token_files, vectors)
 from cadence.session import scratch_path
 from cadence.sources.tables import read_input
 
@@ -85,3 +86,24 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shard of every document, by its id."""
     documents = read_input(spark, base_dir, "documents").select("doc_id")
     return placement.place_rows(documents, SHARDS, F.col("doc_id"))
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    found = page_text.main_text(read_input(spark, base_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical.best_documents(read_input(spark, base_dir, "documents"), read_input(spark, base_dir, "benchmark"))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """How many periodic runs every document has, its strongest one, and digests of all runs and of the text without repeats."""
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return runs.find_runs(documents).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
