@@ -203,9 +203,10 @@ def main_text(pages: DataFrame, least_pages: int = 10, share: float = 0.5) -> Da
     counts = found.distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
     counts = stored(counts.where(F.col("n") >= least_pages), "page-subtrees")
     sizes = counts.where("subtree = 0").selectExpr("host", "n as pages")
-    # More than a share of a host's pages have each of these, so a host has few of them.
-    templates = (counts.where("subtree != 0").join(sizes, "host").where(F.col("n") > share * F.col("pages"))
-                 .groupBy("host").agg(F.collect_set("subtree").alias("template")))
+    # More than a share of a host's pages have each of these, so a host has few of them. Stored, so that
+    # Spark knows their size: only where they are too large to broadcast do the pages' texts get shuffled.
+    templates = stored(counts.where("subtree != 0").join(sizes, "host").where(F.col("n") > share * F.col("pages"))
+                       .groupBy("host").agg(F.collect_set("subtree").alias("template")), "page-templates")
 
     spans = F.filter("elements", lambda e: F.array_contains("template", e.subtree))
     kept = F.when(F.size(spans) > 0, F.filter("pieces", lambda _, at: ~F.exists(
