@@ -18,9 +18,11 @@ from cadence.operators.merge import merge_upsert
 
 
 def _keyed_dimension(rows: DataFrame, key: str, sk: str, existing: DataFrame | None,
-                     columns: list[str]) -> DataFrame:
+                     columns: list[str], changes_only: bool = False) -> DataFrame:
     prior = existing.select(key, sk) if existing is not None else None
     keyed = extend_keys(prior, rows, [key], sk, nullable=False).select(*columns)
+    if changes_only:
+        return keyed
     return merge_upsert(existing.select(*columns) if existing is not None else None, keyed, [key])
 
 
@@ -39,26 +41,30 @@ def artist_rows(roster: DataFrame) -> DataFrame:
             .select("artist_id", F.col("name").alias("artist_name")))
 
 
-def dim_albums(staging_albums: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """One row per staged album; the release date stays unnormalised text."""
+def dim_albums(staging_albums: DataFrame, existing: DataFrame | None = None, changes_only: bool = False) -> DataFrame:
+    """One row per staged album; the release date stays unnormalised text.
+
+    Here and in the other keyed dimensions ``changes_only`` leaves out the
+    existing rows that the staged ones don't replace.
+    """
     rows = album_rows(staging_albums)
     cols = ["album_sk", "album_id", "album_name", "album_release_date",
             "album_total_tracks", "album_popularity"]
-    return _keyed_dimension(rows, "album_id", "album_sk", existing, cols)
+    return _keyed_dimension(rows, "album_id", "album_sk", existing, cols, changes_only)
 
 
-def dim_artists(roster: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_artists(roster: DataFrame, existing: DataFrame | None = None, changes_only: bool = False) -> DataFrame:
     """One row per roster artist with an id; credit-only names are absent."""
     rows = artist_rows(roster)
     return _keyed_dimension(rows, "artist_id", "artist_sk", existing,
-                            ["artist_sk", "artist_id", "artist_name"])
+                            ["artist_sk", "artist_id", "artist_name"], changes_only)
 
 
-def dim_track(staging_tracks: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_track(staging_tracks: DataFrame, existing: DataFrame | None = None, changes_only: bool = False) -> DataFrame:
     """One row per staged track, name untrimmed."""
     rows = staging_tracks.select(F.col("id").alias("track_id"), F.col("name").alias("track_name"))
     return _keyed_dimension(rows, "track_id", "track_sk", existing,
-                            ["track_sk", "track_id", "track_name"])
+                            ["track_sk", "track_id", "track_name"], changes_only)
 
 
 def genre_pairs(staging_artists: DataFrame) -> DataFrame:

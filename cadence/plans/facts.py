@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cadence.functions.hashing import NULL_SENTINEL, surrogate_hash
 from cadence.operators.history import add_validity
-from cadence.operators.merge import merge_replace_groups
 from cadence.operators.relational import lookup_join
 
 FACT_COLUMNS = [
@@ -62,11 +61,6 @@ def track_fact(staging_tracks: DataFrame, dim_albums: DataFrame, dim_artists: Da
     return fact.select(*FACT_COLUMNS)
 
 
-def refresh_track_fact(existing: DataFrame | None, refreshed: DataFrame) -> DataFrame:
-    """Replace all fact rows of every track present in ``refreshed``."""
-    return merge_replace_groups(existing, refreshed, ["track_id"])
-
-
 def scd2_model(fact: DataFrame) -> DataFrame:
     """Validity-stamped copy of the fact, genre dropped, with a hash of tracked attributes.
 

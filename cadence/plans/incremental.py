@@ -1,8 +1,8 @@
 """Run-by-run maintenance of staging, keys and the whole warehouse.
 
 Runs are the groups of records with equal stamp (read as zone-less times),
-applied in ascending order. After each run every maintained table is
-written to a new state folder and committed (:class:`RunState`), so a job
+applied in ascending order. After each run what it changed in the maintained
+tables is written to a new state folder and committed (:class:`RunState`), so a job
 stopped after any run restarts from the last committed one, and replaying a
 run changes nothing because only records strictly newer than the state's
 high-water mark enter.
@@ -18,12 +18,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cadence.functions.timestamps import parse_stamp
 from cadence.operators.keys import assign_keys
-from cadence.operators.merge import high_water_filter, merge_upsert
+from cadence.operators.merge import high_water_filter, merge_replace_groups
 from cadence.plans import staging as stg
 from cadence.plans.bridges import bridge_album_artists, bridge_tracks_artists
-from cadence.plans.dims import dim_albums, dim_artists, dim_date, dim_genre, dim_track
-from cadence.plans.facts import refresh_track_fact, track_fact
-from cadence.plans.history import track_history, track_versions
+from cadence.plans.dims import dim_albums, dim_artists, dim_date, dim_track, genre_pairs
+from cadence.plans.facts import track_fact
+from cadence.plans.history import artist_versions, track_history, track_versions
 from cadence.plans.load import flatten_albums, flatten_artists, flatten_tracks
 from cadence.plans.roster import all_artists_data
 from cadence.session import scratch_path
@@ -89,11 +89,9 @@ def staging_tracks_incremental(track_records: DataFrame, state_root: str,
     current = state.read_run(last, "staging_tracks") if last else None
     run_id = last.run_id if last else 0
     for stamp, records in pending_runs({"tracks": track_records}, last):
-        batch = flatten_tracks(records["tracks"])
         run_id += 1
         writer = state.begin(run_id)
-        current = writer.put("staging_tracks", stg.staging_tracks(batch, target=current,
-                                                                  align=lambda df: state.align(df, "staging_tracks")))
+        current = writer.change("staging_tracks", _fresh(flatten_tracks(records["tracks"]), stg.type_tracks, current), ["id"])
         writer.commit(stamp)
     state.publish()
     if current is None:
@@ -112,14 +110,14 @@ def surrogate_key_stability(track_records: DataFrame, state_root: str) -> DataFr
         seen = (records["tracks"].select(F.col("id").alias("track_id")).distinct()
                 .withColumn("first_seen", F.lit(stamp).cast("timestamp_ntz")))
         if keys is None:
-            nxt = assign_keys(seen, ["track_id"], "track_sk")
+            new = assign_keys(seen, ["track_id"], "track_sk")
         else:
             new = state.align(seen, "track_keys").join(keys.select("track_id"), "track_id", "left_anti")
             top = keys.select(F.coalesce(F.max("track_sk"), F.lit(0))).scalar()
-            nxt = keys.unionByName(assign_keys(new, ["track_id"], "track_sk", offset=top))
+            new = assign_keys(new, ["track_id"], "track_sk", offset=top)
         run_id += 1
         writer = state.begin(run_id)
-        keys = writer.put("track_keys", nxt.select("track_id", "track_sk", "first_seen"))
+        keys = writer.change("track_keys", new.select("track_id", "track_sk", "first_seen"), ["track_id"])
         writer.commit(stamp)
     if keys is None:
         return track_records.sparkSession.createDataFrame([], "track_id string, track_sk bigint, first_seen timestamp_ntz")
@@ -141,17 +139,25 @@ WAREHOUSE_TABLES = [
 
 
 def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | None,
-                  put_all=None, align=None, versions: DataFrame | None = None) -> dict[str, DataFrame]:
+                  put_all=None, change_all=None, versions: DataFrame | None = None,
+                  genres_of: DataFrame | None = None) -> dict[str, DataFrame]:
     """One run's next warehouse state from the run's records and the previous state.
 
     ``put_all(tables)`` stores a level of independent tables and returns them
     read back; levels are stored in dependency order so each later table
-    scans stored files instead of recomputing its inputs. ``versions`` are the
-    track versions for the history, by default the run's own.
+    scans stored files instead of recomputing its inputs. ``change_all(changes)``
+    does the same with changes to stored tables (see :meth:`RunWriter.change_all`);
+    without it, whole tables are stored. ``versions`` are the
+    track versions for the history, by default the run's own; ``genres_of`` the artist
+    rows whose genres the run adds, by default its own as well.
     """
     p = prev or {}
     put_all = put_all or (lambda tables: tables)
-    align = align or (lambda df, table: df)
+
+    def merged(changes: dict[str, tuple]) -> dict[str, DataFrame]:
+        return put_all({name: merge_replace_groups(p.get(name), rows, keys, *cleared)
+                        for name, (rows, keys, *cleared) in changes.items()})
+    change_all = change_all or merged
     raw = {"artists": flatten_artists(records["artists"]), "albums": flatten_albums(records["albums"]),
            "tracks": flatten_tracks(records["tracks"])}
     # The run's entering rows feed several tables, so they are stored first
@@ -163,27 +169,30 @@ def warehouse_run(records: dict[str, DataFrame], prev: dict[str, DataFrame] | No
         "_fresh_tracks": _fresh(raw["tracks"], stg.type_tracks, p.get("staging_tracks")),
     })
     fresh_ar, fresh_al, fresh_tr = fresh["_fresh_artists"], fresh["_fresh_albums"], fresh["_fresh_tracks"]
-    out = put_all({
-        "staging_artists": merge_upsert(p.get("staging_artists"), align(fresh_ar, "staging_artists"), ["id"]),
-        "staging_albums": merge_upsert(p.get("staging_albums"), align(fresh_al, "staging_albums"), ["id"]),
-        "staging_tracks": merge_upsert(p.get("staging_tracks"), align(fresh_tr, "staging_tracks"), ["id"]),
-    })
+    out = change_all({"staging_artists": (fresh_ar, ["id"]), "staging_albums": (fresh_al, ["id"]),
+                      "staging_tracks": (fresh_tr, ["id"])})
     s_ar, s_al, s_tr = out["staging_artists"], out["staging_albums"], out["staging_tracks"]
-    out.update(put_all({
-        "all_artists_data": all_artists_data(s_ar, s_al, s_tr, existing=p.get("all_artists_data")),
-        "bridge_album_artists": bridge_album_artists(s_al),
-        "bridge_tracks_artists": bridge_tracks_artists(s_tr),
-        "dim_albums": dim_albums(fresh_al, existing=p.get("dim_albums")),
-        "dim_track": dim_track(fresh_tr, existing=p.get("dim_track")),
-        "dim_genre": dim_genre(fresh_ar, existing=p.get("dim_genre")),
-        "dim_date": dim_date(s_al, existing=p.get("dim_date")),
-        "track_history": track_history(
-            fresh_tr.withColumn("_stamp", parse_stamp(STAMP)) if versions is None else versions,
-            history=p.get("track_history")),
+    roster = all_artists_data(s_ar, s_al, s_tr, existing=p.get("all_artists_data"))
+    history, versions = p.get("track_history"), (
+        fresh_tr.withColumn("_stamp", parse_stamp(STAMP)) if versions is None else versions)
+    if history is not None:
+        roster = roster.subtract(p["all_artists_data"])
+        history = history.join(versions.select(F.col("id").alias("track_id")).distinct(), "track_id", "left_semi")
+    genres = genre_pairs(fresh_ar if genres_of is None else genres_of)
+    out.update(change_all({
+        "all_artists_data": (roster, ["artist_sk"]),
+        "bridge_album_artists": (bridge_album_artists(fresh_al), ["album_id"], fresh_al.select(F.col("id").alias("album_id"))),
+        "bridge_tracks_artists": (bridge_tracks_artists(fresh_tr), ["track_id"], fresh_tr.select(F.col("id").alias("track_id"))),
+        "dim_albums": (dim_albums(fresh_al, p.get("dim_albums"), changes_only=True), ["album_id"]),
+        "dim_track": (dim_track(fresh_tr, p.get("dim_track"), changes_only=True), ["track_id"]),
+        "dim_genre": (genres, ["artist_id", "genre"]),
+        "track_history": (track_history(versions, history=history), ["track_id"]),
     }))
-    out.update(put_all({"dim_artists": dim_artists(out["all_artists_data"], existing=p.get("dim_artists"))}))
+    out.update(put_all({"dim_date": dim_date(s_al, existing=p.get("dim_date"))}))
+    entered = out["all_artists_data"].join(fresh_ar.select(F.col("id").alias("artist_id")), "artist_id", "left_semi")
+    out.update(change_all({"dim_artists": (dim_artists(entered, p.get("dim_artists"), changes_only=True), ["artist_id"])}))
     refreshed = track_fact(fresh_tr, out["dim_albums"], out["dim_artists"], out["dim_genre"])
-    out.update(put_all({"track_fact": refresh_track_fact(p.get("track_fact"), refreshed)}))
+    out.update(change_all({"track_fact": (refreshed, ["track_id"])}))
     return out
 
 
@@ -202,16 +211,22 @@ def incremental_warehouse(records: dict[str, DataFrame], state_root: str,
     for stamp, batch in pending_runs(records, last):
         run_id += 1
         writer = state.begin(run_id)
-        current = warehouse_run(batch, current, writer.put_all, state.align)
+        current = warehouse_run(batch, current, writer.put_all, writer.change_all)
         writer.commit(stamp)
     state.publish()
     return current or warehouse_run({k: v.limit(0) for k, v in records.items()}, None)
 
 
-def load_at_once(records: dict[str, DataFrame], state: RunState, upto) -> dict[str, DataFrame]:
-    """Store the warehouse of all ``records`` as the first run of ``state``, keys from 1; later runs start after ``upto``."""
+def load_at_once(records: dict[str, DataFrame], state: RunState, upto, every_genre: bool = False) -> dict[str, DataFrame]:
+    """Store the warehouse of all ``records`` as the first run of ``state``, keys from 1; later runs start after ``upto``.
+
+    The genre dimension holds the latest genres of every artist, or with
+    ``every_genre`` those of all its versions, as if the runs had come one by one.
+    """
     writer = state.begin(1)
-    built = warehouse_run(records, None, writer.put_all, state.align, versions=track_versions(records["tracks"]))
+    stamped = {name: rows.where(F.col(STAMP).isNotNull()) for name, rows in records.items()}
+    built = warehouse_run(stamped, None, writer.put_all, writer.change_all, versions=track_versions(stamped["tracks"]),
+                          genres_of=artist_versions(stamped["artists"]) if every_genre else None)
     if upto is not None:
         writer.commit(upto)
         state.publish()
@@ -236,14 +251,14 @@ def add_crawl(records: dict[str, DataFrame], crawl: dict[str, DataFrame], state_
         before = incremental_warehouse(records, state_root)
     else:
         stamps = run_stamps(*records.values())
-        before = load_at_once(records, state, stamps[-1][0] if stamps else None)
+        before = load_at_once(records, state, stamps[-1][0] if stamps else None, every_genre=True)
     last = state.last()
     after = before
     crawled = run_stamps(*crawl.values())
     if crawled:
         stamp = crawled[-1][0]
         writer = state.begin(last.run_id + 1 if last else 1)
-        after = warehouse_run(crawl, before if last else None, writer.put_all, state.align)
+        after = warehouse_run(crawl, before if last else None, writer.put_all, writer.change_all)
         writer.commit(max(stamp, last.stamp) if last else stamp)
     reports = []
     for entity, table in STAGED.items():

@@ -136,3 +136,32 @@ def test_crawl_enters_once_and_refresh_forgets_a_run(spark, data_root, scratch):
     for name, key in (("dim_track", "track_sk"), ("all_artists_data", "artist_sk"), ("dim_albums", "album_sk")):
         keys = sorted(r[0] for r in held[name].select(key).collect())
         assert keys == list(range(1, len(keys) + 1)) and len(keys) == expected[name].count(), name
+
+
+def test_first_start_by_a_crawl_keeps_every_genre(spark, odd_dir, scratch):
+    roots = {"state_root": os.path.join(scratch, "w"), "raw_root": os.path.join(scratch, "raw")}
+    jobs.crawl_to_warehouse(spark, odd_dir, **roots)
+    held = incremental.incremental_warehouse(read_records(spark, odd_dir), roots["state_root"])["dim_genre"]
+    wanted = duck(odd_dir).sql(incremental.INCREMENTAL_SQL["incremental_warehouse_run"]).fetchall()
+    assert {tuple(r) for r in wanted} <= {tuple(r) for r in held.select("genre_id", "artist_id", "genre").collect()}
+
+
+def test_a_small_run_writes_only_its_changes(spark, data_root, scratch):
+    records = read_records(spark, os.path.join(data_root, "sf0.001"))
+    first = incremental.run_stamps(*records.values())[-1][1]
+    start = {name: df.where(F.col("extraction_datetime").isin(first)) for name, df in records.items()}
+    few = {r.id for r in start["tracks"].select("id").distinct().orderBy("id").limit(5).collect()}
+    later = {name: df.where(F.col("id").isin(few)).withColumn("extraction_datetime", F.lit("2030-01-01T00:00:00"))
+             for name, df in start.items()}
+    root = os.path.join(scratch, "w")
+    incremental.incremental_warehouse(start, root)
+    tables = incremental.incremental_warehouse({name: start[name].unionByName(later[name]) for name in start}, root)
+    run = RunState(spark, root).last()
+    for name in ("staging_artists", "staging_albums", "staging_tracks", "dim_albums", "dim_track", "all_artists_data",
+                 "bridge_tracks_artists", "track_history", "track_fact"):
+        files, rows = run.tables[name].files, run.tables[name].rows
+        assert len(files) == 2 and rows[1] <= 60 and spark.read.parquet(files[1]).count() == rows[1], name
+    assert tables["staging_tracks"].where("extract_year = 2030").count() == len(few)
+    full = build_models({name: start[name].unionByName(later[name]) for name in start})
+    for name in ("staging_tracks", "bridge_album_artists", "bridge_tracks_artists", "track_fact"):
+        assert sorted(map(repr, tables[name].collect())) == sorted(map(repr, full[name].collect())), name
