@@ -259,6 +259,22 @@ def credit_id_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.credit_id_repair(names, read_records(spark, base_dir), m["staging_artists"])
 
 
+def split_credit_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every credited id with its whole name, also where the flat layout cut the name apart."""
+    from cadence.plans import names
+    m = _models(spark, base_dir)
+    return names.split_credit_repair({"albums": m["staging_albums"], "tracks": m["staging_tracks"]},
+                                     read_records(spark, base_dir)["artists"])
+
+
+def near_name_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credited names that differ from a staged artist's only by a typing error, accents or case."""
+    from cadence.plans import names, quality
+    m = _models(spark, base_dir)
+    only = quality.credit_only_artists(m["staging_artists"], m["staging_albums"], m["staging_tracks"])
+    return names.near_name_artists(only, m["staging_artists"])
+
+
 def warehouse_tests(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Build the warehouse, then count the rows that break its key and link rules."""
     from cadence.plans import quality
@@ -414,6 +430,15 @@ def incremental_track_fact(spark: SparkSession, base_dir: str, state_root: str |
     return tables["track_fact"]
 
 
+def current_track_fact(spark: SparkSession, base_dir: str, state_root: str | None = None,
+                       full_refresh: bool = False) -> DataFrame:
+    """Track fact kept equal to a full build after every run, with the run that last changed each track."""
+    from cadence.plans import current
+    from cadence.session import scratch_path
+    return current.current_track_fact(read_records(spark, base_dir),
+                                      state_root or scratch_path(spark, "current-fact"), full_refresh)
+
+
 def crawl_to_warehouse(spark: SparkSession, base_dir: str, crawled_at: str = "2025-06-09T06:00:00",
                        state_root: str | None = None, out_root: str | None = None,
                        raw_root: str | None = None) -> DataFrame:

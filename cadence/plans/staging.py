@@ -64,6 +64,21 @@ def type_tracks(raw: DataFrame) -> DataFrame:
         STAMP, *split_timestamp(STAMP, "extract"), "source", "timezone")
 
 
+def stage_artists(raw: DataFrame) -> DataFrame:
+    """The latest typed row of every artist in ``raw``."""
+    return _latest(type_artists(raw))
+
+
+def stage_albums(raw: DataFrame) -> DataFrame:
+    """The latest typed row of every album in ``raw``."""
+    return _latest(type_albums(raw))
+
+
+def stage_tracks(raw: DataFrame) -> DataFrame:
+    """The latest typed row of every track in ``raw``."""
+    return _latest(type_tracks(raw))
+
+
 def _stage(raw: DataFrame, typer, target: DataFrame | None, align=None) -> DataFrame:
     fresh = _latest(typer(high_water_filter(raw, target, STAMP)))
     if align is not None:
