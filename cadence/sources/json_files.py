@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cadence.sources.json_arrays import read_json_array
 
 LAYOUTS = ("array", "lines")
 
@@ -19,7 +20,6 @@ LAYOUTS = ("array", "lines")
 def _reader(spark: SparkSession, layout: str):
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, got {layout!r}")
-    # An array file is parsed whole by one task; line files split freely.
     return spark.read.option("multiLine", layout == "array").option("mode", "FAILFAST")
 
 
@@ -28,6 +28,8 @@ def read_json(spark: SparkSession, path: str, schema: StructType, layout: str =
 
     Absent keys read as null; nesting and element order are kept.
     """
+    if layout == "array":
+        return read_json_array(spark, path, schema)
     return _reader(spark, layout).schema(schema).json(path)
 
 
