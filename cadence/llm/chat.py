@@ -9,6 +9,7 @@ that no text can pose as a turn, and every text can be read back unchanged.
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,18 +51,26 @@ def canonical_turns(rows: DataFrame, key: str = "conv_id", order: str | None = N
     """(conv_id, turn, role, text) of a table in any known layout.
 
     ``order`` names the column that orders the rows of a conversation, where
-    turns are rows. Fields that no layout uses do not count; where a table has
-    the fields of several layouts, the first in ``LAYOUTS`` holds. A null role or text
-    is empty; a null list of messages has no turns.
+    turns are rows. Fields that no layout uses do not count. Where a table has
+    the fields of several layouts, each row is read by the first one in ``LAYOUTS`` that it fills;
+    a row with nothing in any of them fails the job. A null role or text is empty; a null list of messages has no turns.
     """
     used = {path for layout in LAYOUTS for path in layout}
-    found = [path for path in field_paths(rows.schema) if path in used and path not in (key, order)]
+    found = {path for path in field_paths(rows.schema) if path in used and path not in (key, order)}
     mappings = {fingerprint(layout): turns for layout, turns in LAYOUTS.items()}
-    whole = next((layout for layout in LAYOUTS if set(layout) <= set(found)), None)
-    mapping = mappings.get(fingerprint(found)) or whole and mappings[fingerprint(whole)]
-    if not mapping:
+    fitting = [layout for layout in LAYOUTS if found.issuperset(layout)]
+    if not fitting:
         raise ValueError(f"no known layout has the fields {sorted(found)}")
-    turns = F.posexplode(F.expr(mapping)).alias("place", "said")
+    said = F.expr(mappings[fingerprint(fitting[0])])
+    if len(fitting) > 1:
+        columns = [{re.split(r"[.\[]", path)[0] for path in layout} for layout in fitting]
+        shared = {c for k, own in enumerate(columns) for c in own if any(c in other for other in columns[:k] + columns[k + 1:])}
+        # What only one layout has tells most; a column that several share still beats nothing at all.
+        tests = [(own - shared, layout) for own, layout in zip(columns, fitting)] + list(zip(columns, fitting))
+        choices = [F.when(F.coalesce(*(F.col(c).isNotNull() | F.lit(None) for c in sorted(own))), F.expr(mappings[fingerprint(layout)]))
+                   for own, layout in tests if own]
+        said = F.coalesce(*choices, F.raise_error(F.lit("a row fills none of the known layouts")))
+    turns = F.posexplode(said).alias("place", "said")
     turn = F.col(order) if order else F.col("place")
     return (rows.select(F.col(key).alias("conv_id"), *([F.col(order)] if order else []), turns)
             .select("conv_id", turn.cast("long").alias("turn"), F.coalesce("said.role", F.lit("")).alias("role"),

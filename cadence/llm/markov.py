@@ -29,7 +29,8 @@ ENDINGS = 2_048      # symbols for the others, by their last three bytes
 LISTED = 60_000      # words that every task knows; the counts of the rest are joined
 END = b"\n"          # the end of a text; no word has a line end
 STRETCH = 256        # texts are trained on in stretches of so many tokens
-SAMPLE = 4_000       # stretches that give the first model; every text counts in the later ones
+PARTS = 12           # parts of the corpus; the model is updated after each
+RECENT = 4           # parts whose counts make up the model during the first pass
 PRIOR = 0.1
 
 
@@ -115,39 +116,44 @@ def stretches(symbols: bytes) -> list[np.ndarray]:
     return [whole[at:at + STRETCH] for at in range(0, len(whole), STRETCH)]
 
 
-def train(texts: DataFrame, usual: np.ndarray, states: int, rounds: int) -> Model:
-    """Baum-Welch over all ``texts`` (symbols), from a first model fitted to ``SAMPLE`` stretches at most."""
-    random = np.random.default_rng(0)
-    count = len(usual)
-    model = next_model(np.ones(states), np.eye(states) * 20, random.random((count, states)) * usual[:, None] * 1e4, usual)
-    share = max(1, texts.count() // (SAMPLE // 8))
-    rows = (texts.where(F.pmod(F.xxhash64("symbols"), F.lit(share)) == 0).limit(SAMPLE // 4)
-            .select(F.substring("symbols", 1, 8 * STRETCH).alias("symbols")).collect())
-    sample = [s for r in rows for s in stretches(bytes(r.symbols))]
-    for _ in range(15 if sample else 0):
-        model = next_model(*expected_counts(sample, model), usual)
+def train(texts: DataFrame, usual: np.ndarray, states: int, passes: int) -> Model:
+    """Baum-Welch over all ``texts`` (row, symbols), whole ones, in ``passes`` rounds.
+
+    The texts are dealt into ``PARTS``. The expected counts of one part replace those of its
+    last round and are added to the other parts' latest ones, which gives the next part a better model at once.
+    """
+    count, context = len(usual), texts.sparkSession.sparkContext
+    names = [f"s{k}" for k in range(states)]
 
-    def count_all(model: Model):
-        shared = texts.sparkSession.sparkContext.broadcast(model)
+    def count_part(model: Model, part: int) -> np.ndarray:
+        shared = context.broadcast(model)
 
         def counts(batches):
             total = np.zeros((1 + states + count, states))
-            for part in batches_of(s for b in batches for text in b.column("symbols").to_pylist() for s in stretches(text)):
-                total += np.vstack(expected_counts(part, shared.value))
+            for together in batches_of(s for b in batches for text in b.column("symbols").to_pylist() for s in stretches(text)):
+                total += np.vstack(expected_counts(together, shared.value))
             some = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *(pa.array(total[some, k]) for k in range(states))],
-                                             names=["row", *(f"s{k}" for k in range(states))])
+                                             names=["row", *names])
 
-        names = [f"s{k}" for k in range(states)]
         # A row for each symbol: the result is as large as the model, whatever the corpus.
-        summed = (map_batches(texts.select("symbols"), counts, "row int, " + ", ".join(f"{n} double" for n in names))
+        summed = (map_batches(texts.where(F.pmod("row", F.lit(PARTS)) == part).select("symbols"), counts,
+                              "row int, " + ", ".join(f"{n} double" for n in names))
                   .groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
         total = np.zeros((1 + states + count, states))
         total[summed["row"]] = summed[names]
-        return total[0], total[1:1 + states], total[1 + states:]
+        return total
 
-    for _ in range(rounds):
-        model = next_model(*count_all(model), usual)
+    random = np.random.default_rng(0)
+    model = next_model(np.ones(states), np.eye(states) * 20, random.random((count, states)) * usual[:, None] * 1e4, usual)
+    latest: dict[int, np.ndarray] = {}
+    for step in range(passes * PARTS):
+        latest[step % PARTS] = count_part(model, step % PARTS)
+        if step < PARTS:
+            # Counts under the first, hardly trained models are soon left behind.
+            latest = dict(list(latest.items())[-RECENT:])
+        carried = sum(latest.values()) * (PARTS / len(latest))
+        model = next_model(carried[0], carried[1:1 + states], carried[1 + states:], usual)
     return model
 
 
@@ -182,7 +188,7 @@ def most_frequent(words: DataFrame, size: int) -> list:
     return words.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size).collect()
 
 
-def score_texts(documents: DataFrame, held_out: Column, states: int = 8, rounds: int = 3) -> DataFrame:
+def score_texts(documents: DataFrame, held_out: Column, states: int = 8, passes: int = 3) -> DataFrame:
     """Score every whole text of ``documents`` (doc_id, text) by a model of those that are not ``held_out``.
 
     Returns doc_id, held_out, n_tokens, n_known (met in training), train_tokens,
@@ -257,7 +263,7 @@ def score_texts(documents: DataFrame, held_out: Column, states: int = 8, rounds:
 
     texts = stored(map_batches(marked, encode, "row long, doc_id long, held_out boolean, n_tokens long, known long, alone double, "
                                                "inside double, symbols binary, rare array<long>"), "word-symbols")
-    model = documents.sparkSession.sparkContext.broadcast(train(texts.where("not held_out"), usual, states, rounds))
+    model = documents.sparkSession.sparkContext.broadcast(train(texts.where("not held_out"), usual, states, passes))
 
     def likelihood(batches):
         for batch in batches:

@@ -37,6 +37,18 @@ def test_layouts_give_the_same_turns(spark, row):
     assert [tuple(r) for r in found] == [(1, 0, "user", "q"), (1, 1, "assistant", "a")]
 
 
+def test_each_row_has_its_layout(spark):
+    # Conversations made up for the test, merged from tables of three layouts.
+    rows = spark.sql("""select 1L as conv_id, 'user' as role, 'q' as text union all select 1L, 'assistant', null""")
+    for part in ("select 2L as conv_id, 'q' as prompt, 'a' as completion", "select 3L as conv_id, 'system' as role, 's' as content",
+                 "select 4L as conv_id, array(struct('user' as role, 'q' as content)) as messages"):
+        rows = rows.unionByName(spark.sql(part), allowMissingColumns=True)
+    found = sorted((r.conv_id, r.role, r.text) for r in chat.canonical_turns(rows).collect())
+    assert found == [(1, "assistant", ""), (1, "user", "q"), (2, "assistant", "a"), (2, "user", "q"), (3, "system", "s"), (4, "user", "q")]
+    with pytest.raises(Exception, match="none of the known layouts"):
+        chat.canonical_turns(rows.unionByName(spark.sql("select 5L as conv_id"), allowMissingColumns=True)).collect()
+
+
 def test_unknown_layout(spark):
     with pytest.raises(ValueError):
         chat.canonical_turns(spark.sql("select 1 as conv_id, 'x' as body"))
