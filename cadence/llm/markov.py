@@ -137,7 +137,7 @@ def train(texts: DataFrame, usual: np.ndarray, states: int, passes: int) -> Mode
                                              names=["row", *names])
 
         # A row for each symbol: the result is as large as the model, whatever the corpus.
-        summed = (map_batches(texts.where(F.pmod("row", F.lit(PARTS)) == part).select("symbols"), counts,
+        summed = (map_batches(texts.where(F.pmod(F.xxhash64("row"), F.lit(PARTS)) == part).select("symbols"), counts,
                               "row int, " + ", ".join(f"{n} double" for n in names))
                   .groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
         total = np.zeros((1 + states + count, states))
@@ -148,7 +148,10 @@ def train(texts: DataFrame, usual: np.ndarray, states: int, passes: int) -> Mode
     model = next_model(np.ones(states), np.eye(states) * 20, random.random((count, states)) * usual[:, None] * 1e4, usual)
     latest: dict[int, np.ndarray] = {}
     for step in range(passes * PARTS):
-        latest[step % PARTS] = count_part(model, step % PARTS)
+        found = count_part(model, step % PARTS)
+        if not found.any():   # a part without texts says nothing
+            continue
+        latest[step % PARTS] = found
         if step < PARTS:
             # Counts under the first, hardly trained models are soon left behind.
             latest = dict(list(latest.items())[-RECENT:])
