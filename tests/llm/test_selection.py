@@ -79,6 +79,26 @@ def test_mixture_meets_its_targets(documents):
     assert again == {r.doc_id: r.copies for r in rows}
 
 
+def test_longer_documents_come_more_often(spark):
+    short, long = "one two three four", " ".join(f"w{k}" for k in range(60))
+    rows = [(k, long if k % 2 else short, "only") for k in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    mixed = mixture.mix_sources(docs, weights=(1.0,), share=0.5, length_power=0.25)
+    taken = {r.size: r.mean for r in mixed.groupBy("size").agg(F.avg("copies").alias("mean")).collect()}
+    # Lengths 4 and 60 are three classes apart: 2 ** 0.75 times the copies, half of all words in total.
+    ratio = 2 ** 0.75
+    expected = 0.5 * 64 / (4 + 60 * ratio)
+    assert taken[4] == pytest.approx(expected, abs=0.03) and taken[60] == pytest.approx(expected * ratio, abs=0.03)
+    even = mixture.mix_sources(docs, weights=(1.0,), share=0.5, length_power=0)
+    assert {round(r.mean, 1) for r in even.groupBy("size").agg(F.avg("copies").alias("mean")).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("share", [1.0, 2.0])
+def test_a_target_of_whole_copies_takes_every_document(documents, share):
+    mixed = mixture.mix_sources(documents, weights=(1.0,), share=share, most=share)
+    assert {r.copies for r in mixed.where("size > 0").collect()} == {int(share)}
+
+
 def test_mixture_of_odd_rows(corpus):
     mixed = mixture.mix_sources(corpus)
     assert mixed.count() == corpus.count() and {r.copies for r in mixed.collect()} <= {0, 1, 2}
