@@ -535,6 +535,24 @@ def approx_top_credited_artists(spark: SparkSession, base_dir: str) -> DataFrame
     return sketches.top_credited_artists(read_records(spark, base_dir)["tracks"])
 
 
+def related_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten artists most like each one by genre."""
+    from cadence.plans import similar
+    return similar.related_artists(_models(spark, base_dir)["staging_artists"])
+
+
+def same_recordings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current tracks grouped into recordings that were released under several ids."""
+    from cadence.plans import similar
+    return similar.same_recordings(_models(spark, base_dir)["staging_tracks"])
+
+
+def popularity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each track's popularity in the latest run, as earlier runs foretell it."""
+    from cadence.plans import forecast
+    return forecast.popularity_forecast(read_records(spark, base_dir)["tracks"])
+
+
 def explicit_flag_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out predictions of a classifier of the explicit flag."""
     from cadence.plans import learning
