@@ -89,7 +89,8 @@ def _by_source(rows: DataFrame, found: DataFrame, how: str = "inner") -> DataFra
     named = found.withColumnRenamed("source", "_source").withColumnRenamed("length_class", "_class")
     same = F.col("source").eqNullSafe(F.col("_source"))
     if "_class" in named.columns:
-        same = same & (F.col("length_class") == F.col("_class"))
+        # Null-safe, as Spark would otherwise count all words once more to filter out null classes.
+        same = same & F.col("length_class").eqNullSafe(F.col("_class"))
     return rows.join(named, same, how).drop("_source", "_class")
 
 
