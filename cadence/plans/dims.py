@@ -144,4 +144,18 @@ release_days AS (
     return genre, date
 
 
+def _keyed_dim_sql():
+    from cadence.plans.roster import ROSTER_SQL_CTE
+    from cadence.plans.staging import with_staging_sql
+    albums = with_staging_sql("""
+SELECT id AS album_id, name AS album_name, release_date AS album_release_date, total_tracks AS album_total_tracks,
+       popularity AS album_popularity
+FROM staging_albums""")
+    artists = with_staging_sql("SELECT artist_id, name AS artist_name FROM roster WHERE artist_id IS NOT NULL", ROSTER_SQL_CTE)
+    tracks = with_staging_sql("SELECT id AS track_id, name AS track_name FROM staging_tracks")
+    return albums, artists, tracks
+
+
 DIM_GENRE_SQL, DIM_DATE_SQL = _dim_sql()
+# Without the surrogate keys, whose order is free.
+DIM_ALBUMS_SQL, DIM_ARTISTS_SQL, DIM_TRACK_SQL = _keyed_dim_sql()

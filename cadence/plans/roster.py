@@ -63,3 +63,21 @@ def _upsert_null_safe(target: DataFrame, source: DataFrame, keys: list[str]) ->
     kept = t.join(s, cond, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
+
+# Reference SQL (DuckDB) over the record tables; the surrogate key is left out, as its order is free.
+def _sql():
+    from cadence.plans.staging import with_staging_sql
+    return with_staging_sql("SELECT * FROM roster", ROSTER_SQL_CTE)
+
+
+ROSTER_SQL_CTE = """
+credited AS (
+  SELECT trim(unnest(artists_array)) AS name FROM staging_albums
+  UNION SELECT trim(unnest(artists_array)) FROM staging_tracks),
+roster AS (
+  SELECT id AS artist_id, trim(name) AS name, popularity FROM staging_artists
+  UNION SELECT NULL, name, NULL FROM credited c
+  WHERE NOT EXISTS (SELECT 1 FROM staging_artists a WHERE trim(a.name) = c.name))"""
+
+ALL_ARTISTS_DATA_SQL = _sql()
+
