@@ -39,6 +39,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _both_ways(out.where(F.col("a") != F.col("b")))
 
 
+def _summary(e: DataFrame) -> tuple:
+    """Row count and sum of hashes, which tell whether a round has changed any edge."""
+    return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component): the smallest node reachable from each node.
 
@@ -47,12 +52,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     their own component.
     """
     e = cut_lineage(_both_ways(edges.select("a", "b").where(F.col("a") != F.col("b"))))
+    before = _summary(e)
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = cut_lineage(_small_star(_large_star(e)))
+        now = _summary(e)
+        if now == before:
             break
+        before = now
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged edges form stars around each component's smallest node.
