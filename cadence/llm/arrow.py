@@ -48,6 +48,28 @@ def by_size(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, most: int = 500_000) -> Iterator[pa.Table]:
+    """Gather batches that come in order of an integer ``key`` into tables of about ``most`` rows.
+
+    Rows of equal key stay together, so a table is larger only where one key needs it.
+    """
+    held, count, limit = [], 0, most
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count < limit:
+            continue
+        table = pa.Table.from_batches(held)
+        keys = table.column(key).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
+        if last:
+            yield table.slice(0, last)
+        held, count = table.slice(last).to_batches(), count - last
+        limit = max(most, 2 * count)
+    if count:
+        yield pa.Table.from_batches(held)
+
+
 def int_lists(blobs: list[bytes]) -> pa.Array:
     """List column whose items are the little-endian 32-bit integers of each blob."""
     offsets = np.zeros(len(blobs) + 1, dtype=np.int32)

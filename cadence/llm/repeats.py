@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.arrow import by_size, map_batches, texts_of, utf8
+from cadence.llm.arrow import by_size, map_batches, texts_of, utf8, whole_groups
 from cadence.llm.storage import stored
 
 GRAM = 32
@@ -198,19 +198,18 @@ def mark_repeats(documents: DataFrame, length: int, crowd: int) -> DataFrame:
             yield from hand_on()
 
     def settle(batches):
-        rows = [[b.column(k).to_numpy(zero_copy_only=False) for k in range(7)] for b in batches]
-        if not rows:
-            return
-        *rows, _, settled = (np.concatenate(c) for c in zip(*rows))
-        yield from _marks(*(c[settled] for c in rows), settled[settled], settled[settled])
-        rows = [c[~settled] for c in rows]
-        order, copies = settle_copies(*rows)
-        anchor, around, document, place, windows = (c[order] for c in rows)
-        new = _runs(anchor)
-        kinds = np.add.reduceat(_runs(anchor, around).astype(np.int64), np.flatnonzero(new)) if len(order) else new
-        kinds = kinds[np.cumsum(new) - 1] if len(order) else kinds
-        kept = copies | (kinds > 1)
-        yield from _marks(*(c[kept] for c in (anchor, around, document, place, windows, kinds > crowd, copies)))
+        for table in whole_groups(batches, "anchor"):
+            *rows, _, settled = (table.column(k).to_numpy() for k in range(7))
+            yield from _marks(*(c[settled] for c in rows), settled[settled], settled[settled])
+            rows = [c[~settled] for c in rows]
+            if not len(rows[0]):
+                continue
+            order, copies = settle_copies(*rows)
+            anchor, around, document, place, windows = (c[order] for c in rows)
+            new = _runs(anchor)
+            kinds = np.add.reduceat(_runs(anchor, around).astype(np.int64), np.flatnonzero(new))[np.cumsum(new) - 1]
+            kept = copies | (kinds > 1)
+            yield from _marks(*(c[kept] for c in (anchor, around, document, place, windows, kinds > crowd, copies)))
 
     def surroundings(batches):
         for batch in by_size(batches, "row.text"):
@@ -227,21 +226,24 @@ def mark_repeats(documents: DataFrame, length: int, crowd: int) -> DataFrame:
                                              schema=pieces_schema)
 
     def compare(batches):
-        rows = [(b.column("piece").to_pylist(), *(b.column(k).to_numpy() for k in ("document", "place", "windows"))) for b in batches]
-        if rows:
-            pieces = [p for r in rows for p in r[0]]
-            for found, places in _earlier_windows(pieces, *(np.concatenate([r[k] for r in rows]) for k in (1, 2, 3)), length):
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(places), pa.array(np.ones(len(found), dtype=np.int64))],
-                                                 names=["document", "place", "windows"])
+        for table in whole_groups(batches, "anchor", 100_000):
+            places = (table.column(k).to_numpy() for k in PLACED)
+            for found, at in _earlier_windows(table.column("piece").to_pylist(), *places, length):
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(at), pa.array(np.ones(len(found), dtype=np.int64))],
+                                                 names=PLACED)
+
+    def by_anchor(rows):
+        """Rows of equal anchor in one task, in order, so that it holds some anchors at a time."""
+        return rows.repartition("anchor").sortWithinPartitions("anchor")
 
     pieces_schema = pa.schema([("anchor", pa.int64()), ("piece", pa.binary()), ("document", pa.int64()),
                                ("place", pa.int64()), ("windows", pa.int64())])
     marks = map_batches(documents.select("document", "tie", F.col("row.text").alias("text")), anchors, MARKS)
-    marks = stored(map_batches(marks.repartition("anchor"), settle, MARKS), "repeat-marks")
+    marks = stored(map_batches(by_anchor(marks), settle, MARKS), "repeat-marks")
     piece_type = "anchor long, piece binary, document long, place long, windows long"
     repeats = marks.where("settled").select(*PLACED)
     near = map_batches(_with_marks(documents, marks.where("not settled and not wide"), "inner"), surroundings, piece_type)
-    repeats = repeats.union(map_batches(near.repartition("anchor"), compare, "document long, place long, windows long"))
+    repeats = repeats.union(map_batches(by_anchor(near), compare, "document long, place long, windows long"))
     if marks.where("wide and not settled").isEmpty():
         return repeats
     # Around a crowded anchor the windows go by their own bytes, and the earliest place of each is found by aggregation.

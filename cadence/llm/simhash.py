@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.arrow import by_size, map_batches, utf8
+from cadence.llm.arrow import by_size, map_batches, utf8, whole_groups
 from cadence.llm.components import connected_components
 from cadence.llm.storage import stored
 
@@ -100,23 +100,21 @@ def link_within(bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray
 def links(fingerprints: DataFrame, distance: int) -> DataFrame:
     """(a, b): verified links between distinct fingerprints (bits) that connect each group of near ones."""
     def verify(batches):
-        parts = [(b.column("variant").to_numpy(), b.column("bits").to_numpy().view(np.uint64)) for b in batches]
-        if not parts:
-            return
-        variant, bits = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((bits, variant))
-        variant, bits = variant[order], bits[order]
-        starts = np.flatnonzero(np.r_[True, variant[1:] != variant[:-1]])
-        sizes = np.diff(np.r_[starts, len(variant)])
-        pairs = starts[sizes == 2]
-        pairs = pairs[np.bitwise_count(bits[pairs] ^ bits[pairs + 1]) <= distance]
-        found = [(bits[pairs], bits[pairs + 1])]
-        found += [link_within(bits[at:at + size], distance) for at, size in zip(starts[sizes > 2], sizes[sizes > 2])]
-        a, b = (np.concatenate(x).view(np.int64) for x in zip(*found))
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        for table in whole_groups(batches, "variant"):
+            variant, bits = table.column("variant").to_numpy(), table.column("bits").to_numpy().view(np.uint64)
+            starts = np.flatnonzero(np.r_[True, variant[1:] != variant[:-1]])
+            sizes = np.diff(np.r_[starts, len(variant)])
+            pairs = starts[sizes == 2]
+            pairs = pairs[np.bitwise_count(bits[pairs] ^ bits[pairs + 1]) <= distance]
+            found = [(bits[pairs], bits[pairs + 1])]
+            found += [link_within(bits[at:at + size], distance) for at, size in zip(starts[sizes > 2], sizes[sizes > 2])]
+            a, b = (np.concatenate(x).view(np.int64) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     indexed = fingerprints.select("bits", F.explode(variants(F.col("bits"), distance)).alias("variant"))
-    return map_batches(indexed.repartition("variant"), verify, "a long, b long").distinct()
+    # Sorted by Spark, which spills, so that a task holds some variants at a time and not its whole share.
+    indexed = indexed.repartition("variant").sortWithinPartitions("variant", "bits")
+    return map_batches(indexed, verify, "a long, b long").distinct()
 
 
 def add_components(distinct: DataFrame, distance: int) -> DataFrame:

@@ -22,6 +22,8 @@ from cadence.llm.storage import stored
 SAMPLE = 20_000
 LIST_SIZE = 2_000
 MOST_LISTS = 16_384
+#: About so many queries search a part of a list in one task.
+ASKED = 100_000
 BLOCK = 16
 #: How far a partial distance may lie above its expectation, in its own standard deviations about.
 PATIENCE = 2.1
@@ -114,7 +116,7 @@ def lists_needed(asked: DataFrame, held: DataFrame, centres: np.ndarray, best: i
     return places[int(np.ceil(RECALL * len(places))) - 1] + 1 if places else 1
 
 
-def nearest(vectors: DataFrame, is_query: str, best: int = 5, probes: int = 20) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, best: int = 5, probes: int = 20, asked_at_once: int = ASKED) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``best`` nearest found for every vector that ``is_query`` selects.
 
     ``vectors`` has vec_id and embedding. A query's own row is no candidate.
@@ -170,11 +172,17 @@ def nearest(vectors: DataFrame, is_query: str, best: int = 5, probes: int = 20)
     parts = stored(held.groupBy("list").agg(F.ceil(F.count("*") / (10 * LIST_SIZE)).cast("int").alias("parts")), "vector-parts")
     held = held.join(parts, "list").select(
         "embedding", "ids", "list", F.pmod(F.xxhash64("embedding"), F.col("parts")).cast("int").alias("part"))
-    asking = (map_batches(asked, assign(probes), "embedding array<double>, query long, lists array<int>")
-              .select("embedding", "query", F.explode("lists").alias("list"))
-              .join(parts.withColumnRenamed("parts", "all_parts"), "list")
-              .select("embedding", "query", "list", F.explode(F.expr("sequence(0, all_parts - 1)")).alias("part")))
-    found = (asking.groupBy("list", "part").cogroup(held.groupBy("list", "part"))
+    asking = map_batches(asked, assign(probes), "embedding array<double>, query long, lists array<int>")
+    asking = stored(asking.select("embedding", "query", F.explode("lists").alias("list")), "vector-asking")
+    # So are the queries of a list that many ask for; each of their shares meets the whole list.
+    shares = asking.groupBy("list").agg(F.ceil(F.count("*") / asked_at_once).cast("int").alias("shares"))
+    asking = (asking.join(parts, "list").join(shares, "list")
+              .select("embedding", "query", "list", F.pmod(F.xxhash64("query"), F.col("shares")).cast("int").alias("share"),
+                      F.explode(F.expr("sequence(0, parts - 1)")).alias("part")))
+    held = held.join(shares, "list").select("embedding", "ids", "list", "part",
+                                            F.explode(F.expr("sequence(0, shares - 1)")).alias("share"))
+    place = ["list", "part", "share"]
+    found = (asking.groupBy(*place).cogroup(held.groupBy(*place))
              .applyInArrow(search, "query long, ids array<long>, score double"))
     by_query = Window.partitionBy("query").orderBy(F.desc("score"), F.get("ids", F.lit(0)))
     found = stored(found.withColumn("n", F.row_number().over(by_query)).where(F.col("n") <= best + 1)

@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
+import pyarrow as pa
+
 from cadence.llm import components, repeats, simhash
+from cadence.llm.arrow import whole_groups
 
 
 def groups(rows):
@@ -100,6 +103,31 @@ def test_repeated_strings(request, table, crowd):
         assert sum(s.stop - s.start for s in r.removed) == len(key[1].encode()) - len(r.kept)
 
 
+@pytest.mark.parametrize("most", [1, 7, 1000])
+def test_equal_keys_stay_together(most):
+    keys = np.sort(np.random.default_rng(2).zipf(1.5, 500) % 40)
+    batches = [pa.RecordBatch.from_arrays([pa.array(keys[k:k + 9]), pa.array(np.arange(k, min(k + 9, 500)))], names=["key", "row"])
+               for k in range(0, 500, 9)]
+    tables = list(whole_groups(iter([batches[0].slice(0, 0), *batches]), "key", most))
+    assert [r for t in tables for r in t.column("row").to_pylist()] == list(range(500))
+    seen = [set(t.column("key").to_pylist()) for t in tables]
+    assert sum(map(len, seen)) == len(set(keys.tolist()))
+    assert most > 500 or len(tables) > 5
+    assert not list(whole_groups(iter([]), "key"))
+
+
+def test_results_do_not_depend_on_what_a_task_holds(documents, monkeypatch):
+    def few(batches, key, most=0):
+        return whole_groups(batches, key, 50)
+
+    near = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(documents).collect()}
+    kept = {(r.row.doc_id, bytes(r.kept)) for r in repeats.remove_repeats(documents).collect()}
+    monkeypatch.setattr(simhash, "whole_groups", few)
+    monkeypatch.setattr(repeats, "whole_groups", few)
+    assert near == {(r.doc_id, r.component_id) for r in simhash.near_duplicates(documents).collect()}
+    assert kept == {(r.row.doc_id, bytes(r.kept)) for r in repeats.remove_repeats(documents).collect()}
+
+
 def test_nothing_in_nothing_out(corpus):
     assert simhash.near_duplicates(corpus.limit(0)).count() == 0
     assert repeats.keep_first_strings(corpus.limit(0)).columns == corpus.columns

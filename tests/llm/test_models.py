@@ -134,3 +134,6 @@ def test_nearest_vectors_in_many_lists(spark, monkeypatch):
     found = {(r.query_id, r.vec_id) for r in vectors.nearest(rows, "vec_id % 20 = 0").collect()}
     wanted = {(k, int(j)) for k in range(0, 4000, 20) for j in np.argsort(-(units @ units[k]))[1:6]}
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
+    # The queries of a list may be spread over many tasks.
+    spread = vectors.nearest(rows, "vec_id % 20 = 0", asked_at_once=3)
+    assert found == {(r.query_id, r.vec_id) for r in spread.collect()}
