@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.relational import splittable_join
+from cadence.session import store_once
 
 HELD_OUT_PERCENT = 20
 
@@ -79,10 +80,12 @@ def with_credit_rate(data: DataFrame, smoothing: float = 10.0, folds: int = 5) -
 def explicit_flag_model(staging_tracks: DataFrame, staging_albums: DataFrame) -> DataFrame:
     """Fit on the training tracks; return held-out tracks with predictions.
 
-    Columns: track_id, explicit, predicted, probability (of explicit).
+    Columns: track_id, explicit, predicted, probability (of explicit). The
+    features are stored once; the rates, every pass of the fit and the
+    predictions read them instead of staging the records again.
     """
-    data = with_credit_rate(track_features(staging_tracks, staging_albums)
-                            .where(F.col("label").isNotNull()))
+    features = store_once(track_features(staging_tracks, staging_albums).where(F.col("label").isNotNull()), "track-features")
+    data = store_once(with_credit_rate(features), "rated-tracks")
     model = explicit_model_pipeline().fit(data.where(~F.col("held_out")))
     scored = model.transform(data.where(F.col("held_out")))
     from pyspark.ml.functions import vector_to_array

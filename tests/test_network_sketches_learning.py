@@ -145,6 +145,8 @@ def test_explicit_model_held_out(spark, data_root):
     assert acc >= max(rate, 1 - rate) - 0.01
     out = jobs.explicit_flag_model(spark, os.path.join(data_root, "sf0.1"))
     assert out.columns == ["track_id", "explicit", "predicted", "probability"]
+    # Predictions come from the stored features, not from staging the records once more.
+    assert not [file for file in out.inputFiles() if "_records.parquet" in file]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
