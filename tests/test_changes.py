@@ -2,8 +2,10 @@
 
 import random
 
+from cadence.plans import incremental
 from cadence.sources import state as state_module
 from cadence.sources.state import RunState
+from tests import fixtures
 
 
 def test_changes_read_as_one_table(spark, scratch, monkeypatch):
@@ -26,6 +28,16 @@ def test_changes_read_as_one_table(spark, scratch, monkeypatch):
     assert 1 < bases < 5
 
 
+def test_staged_runs_do_not_rewrite_the_base(spark, scratch):
+    # Made-up deliveries: every run brings the same tracks with a new popularity.
+    rows = [fixtures.track(f"t{i}", "x", [("a", "A")], None, 1, False, run, f"2025-0{run}-01T00:00:00")
+            for run in range(1, 5) for i in range(20)]
+    tracks = fixtures.records(spark, [], [], rows)["tracks"]
+    found = incremental.staging_tracks_incremental(tracks, scratch)
+    assert {(r.id, r.popularity) for r in found.collect()} == {(f"t{i}", 4) for i in range(20)}
+    assert list(RunState(spark, scratch).last().tables["staging_tracks"].rows) == [20, 20, 20, 20]
+
+
 def test_a_run_that_died_leaves_no_trace(spark, scratch):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     writer = RunState(spark, scratch).begin(1)
