@@ -46,3 +46,15 @@ def test_a_run_that_died_leaves_no_trace(spark, scratch):
     RunState(spark, scratch).begin(2).change("t", spark.createDataFrame([(1, "lost")], "k long, v string"), ["k"])
     state = RunState(spark, scratch)
     assert sorted(map(tuple, state.read_run(state.last(), "t").collect())) == [(1, "a"), (2, "b")]
+
+
+def test_many_changes_are_not_broadcast(spark, scratch, monkeypatch):
+    monkeypatch.setattr(state_module, "BROADCAST_ROWS", 10)
+    state = RunState(spark, scratch)
+    for run, rows in ((1, 60), (2, 5), (3, 20)):
+        writer = state.begin(run)
+        found = writer.change("t", spark.range(rows).selectExpr("id as k", f"{run} as v"), ["k"])
+        writer.commit(None)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert ("SortMergeJoin" in plan, "BroadcastHashJoin" in plan) == (run == 3, run == 2)
+    assert sorted(map(tuple, found.collect())) == [(k, 3 if k < 20 else 1) for k in range(60)]
