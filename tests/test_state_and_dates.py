@@ -11,8 +11,10 @@ from cadence.functions.timestamps import parse_stamp
 from cadence.operators.keys import extend_keys
 from cadence.operators.merge import merge_upsert
 from cadence.plans import extract, history, incremental
+from cadence.session import measured_broadcasts
 from cadence.sources.state import RunState
 from cadence.sources.tables import read_payloads, read_records
+from tests import fixtures
 
 
 @pytest.fixture()
@@ -101,3 +103,24 @@ def test_known_keys_join_where_they_are_stored(spark, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sorted(keys.values()) == list(range(1, 61))
     assert all(keys[r.k] == r.sk for r in held.collect())
+
+
+def test_joins_broadcast_only_measured_sides(spark):
+    def plan():
+        return spark.range(9).join(spark.range(5), "id")._jdf.queryExecution().sparkPlan().toString()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan()
+    with measured_broadcasts(spark):
+        assert "SortMergeJoin" in plan()
+    assert "BroadcastHashJoin" in plan()
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
+def test_large_runs_give_the_same_warehouse(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "BROADCAST_ROWS", 0)
+    used = []
+    monkeypatch.setattr(incremental, "measured_broadcasts", lambda s: used.append(1) or measured_broadcasts(s))
+    records = fixtures.records(spark, fixtures.artists(), fixtures.albums(), fixtures.tracks_batch1() + fixtures.tracks_batch2())
+    fact = incremental.incremental_warehouse(records, scratch)["track_fact"]
+    found = {r.track_id: r.track_popularity for r in fact.collect()}
+    assert len(used) == 2 and (found["t1"], found["t2"], found["t5"]) == (55, 40, 10)
