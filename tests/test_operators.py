@@ -8,6 +8,7 @@ from cadence.operators.dedup import first_n_per_group, greatest_per_key, least_p
 from cadence.operators.keys import assign_keys, extend_keys, global_row_number, running_offsets
 from cadence.operators.merge import merge_replace_groups, merge_upsert
 from cadence.operators.relational import lookup_join, zip_by_position
+from cadence.plans import facts
 
 
 def test_running_offsets_across_blocks(spark):
@@ -110,3 +111,9 @@ def test_stamp_parts_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [(2025, 3, 9, "02:30:00"), (2025, 3, 31, "05:19:30")]
+
+
+def test_validity_is_worked_out_before_hashing(spark):
+    columns = ", ".join(f"cast(id as string) as {c}" for c in facts.FACT_COLUMNS)
+    plan = facts.scd2_model(spark.range(3).selectExpr(*columns.split(", ")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" in plan[:plan.index("Window")] and "md5" not in plan[plan.index("Window"):]
