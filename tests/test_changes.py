@@ -2,6 +2,7 @@
 
 import random
 
+from cadence.operators.history import extend_history, history_from_versions
 from cadence.plans import incremental
 from cadence.sources import state as state_module
 from cadence.sources.state import RunState
@@ -58,3 +59,15 @@ def test_many_changes_are_not_broadcast(spark, scratch, monkeypatch):
         plan = found._jdf.queryExecution().sparkPlan().toString()
         assert ("SortMergeJoin" in plan, "BroadcastHashJoin" in plan) == (run == 3, run == 2)
     assert sorted(map(tuple, found.collect())) == [(k, 3 if k < 20 else 1) for k in range(60)]
+
+
+def test_history_is_extended_in_one_pass(spark):
+    rows = "track_id string, artist_id string, hash string, stamp int"
+    old = spark.createDataFrame([("t", None, "x", 1), ("t", None, "y", 2), ("u", "a", "x", 1)], rows)
+    new = spark.createDataFrame([("t", None, "y", 3), ("t", None, "z", 4), ("v", "a", "x", 3)], rows)
+    keys = ["track_id", "artist_id"]
+    found = extend_history(history_from_versions(old, keys, "hash", "stamp"), new, keys, "hash", "stamp")
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.select("track_id", "hash", "valid_from", "valid_to", "is_current").collect()} == {
+        ("t", "x", 1, 2, False), ("t", "y", 2, 4, False), ("t", "z", 4, None, True),
+        ("u", "x", 1, None, True), ("v", "x", 3, None, True)}
