@@ -4,6 +4,7 @@ import random
 
 from cadence.operators.history import extend_history, history_from_versions
 from cadence.plans import incremental
+from cadence.plans.history import track_history, track_versions
 from cadence.sources import state as state_module
 from cadence.sources.state import RunState
 from tests import fixtures
@@ -61,6 +62,29 @@ def test_many_changes_are_not_broadcast(spark, scratch, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [(k, 3 if k < 20 else 1) for k in range(60)]
 
 
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def made_up_tracks(spark):
+    """Made-up deliveries: three runs bring the same tracks with a new popularity."""
+    rows = [fixtures.track(f"t{i}", "x", [("a", "A"), ("b", "B")], None, 1, False, run // 2, f"2025-0{run}-01T00:00:00")
+            for run in range(1, 4) for i in range(20)]
+    return fixtures.records(spark, [], [], rows)
+
+
+def test_stored_versions_are_not_shuffled_again(spark, scratch):
+    tracks = made_up_tracks(spark)["tracks"]
+    state = RunState(spark, scratch, incremental.WAREHOUSE_BUCKETS, input_rows=60, rows_per_bucket=20)
+    assert state.buckets == 3
+    found = track_versions(tracks, align=lambda rows: state.align(rows, "_track_versions"))
+    assert exchanges(found) == 1
+    history = track_history(state.begin(1).put("_track_versions", found))
+    assert exchanges(history) == 0
+    assert sorted(map(tuple, history.collect())) == sorted(map(tuple, track_history(track_versions(tracks)).collect()))
+    assert history.count() == 80
+
+
 def test_history_is_extended_in_one_pass(spark):
     rows = "track_id string, artist_id string, hash string, stamp int"
     old = spark.createDataFrame([("t", None, "x", 1), ("t", None, "y", 2), ("u", "a", "x", 1)], rows)
