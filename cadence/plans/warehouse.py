@@ -39,6 +39,9 @@ LEVELS = [
     ["scd2_model"],
 ]
 
+#: A track has a few rows in the fact, so a bucket holds about half a million of them.
+TRACKS_PER_BUCKET = 250_000
+
 
 class Models(dict):
     """Model name -> DataFrame, built on first access so unused models cost nothing."""
@@ -96,7 +99,10 @@ def warehouse_build(records: dict[str, DataFrame], root: str | None = None) -> D
     counts = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        stored = spark.table(write_layer_table(df, layer_of[name], name, root))
+        # The history model orders the fact's rows by track: kept that way, they are not shuffled again.
+        by_track = {"buckets": -(-counts["staging_tracks"] // TRACKS_PER_BUCKET) or 1,
+                    "keys": ["track_id"]} if name == "track_fact" else {}
+        stored = spark.table(write_layer_table(df, layer_of[name], name, root, **by_track))
         counts[name] = stored.count()
         return stored
 

@@ -3,7 +3,8 @@
 import random
 
 from cadence.operators.history import extend_history, history_from_versions
-from cadence.plans import incremental
+from cadence.plans import incremental, warehouse
+from cadence.plans.facts import scd2_model
 from cadence.plans.history import track_history, track_versions
 from cadence.sources import state as state_module
 from cadence.sources.state import RunState
@@ -95,3 +96,11 @@ def test_history_is_extended_in_one_pass(spark):
     assert {tuple(r) for r in found.select("track_id", "hash", "valid_from", "valid_to", "is_current").collect()} == {
         ("t", "x", 1, 2, False), ("t", "y", 2, 4, False), ("t", "z", 4, None, True),
         ("u", "x", 1, None, True), ("v", "x", 3, None, True)}
+
+
+def test_the_stored_fact_gives_its_history_without_a_shuffle(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse, "TRACKS_PER_BUCKET", 8)
+    warehouse.warehouse_build(made_up_tracks(spark), scratch)
+    fact = spark.table("fact.track_fact")
+    assert fact.count() == 40
+    assert exchanges(scd2_model(fact)) == 0
