@@ -3,6 +3,7 @@
 import random
 
 from cadence.operators.history import extend_history, history_from_versions
+from cadence.operators.keys import assign_keys
 from cadence.plans import incremental, warehouse
 from cadence.plans.facts import scd2_model
 from cadence.plans.history import track_history, track_versions
@@ -104,3 +105,9 @@ def test_the_stored_fact_gives_its_history_without_a_shuffle(spark, scratch, mon
     fact = spark.table("fact.track_fact")
     assert fact.count() == 40
     assert exchanges(scd2_model(fact)) == 0
+
+
+def test_rows_are_numbered_once_for_their_keys(spark):
+    found = assign_keys(spark.range(50).selectExpr("id as k", "'x' as v"), ["k"], "sk", buckets=4)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Window [row_number()") == 1
+    assert sorted(r.sk for r in found.collect()) == list(range(1, 51))
